@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almacen.plans import kpis
+from almacen.plans import dimensions, facts, kpis
 from almacen.sources.catalog import RawCatalog
 
 
@@ -54,3 +54,124 @@ def kpi_shipments(spark: SparkSession, raw_dir: str) -> DataFrame:
 def kpi_nps(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Net promoter score per response month and channel."""
     return kpis.kpi_nps(_raw(spark, raw_dir, "nps_response"))
+
+
+# -- dimensions --------------------------------------------------------------
+
+def dim_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The distinct raw channel rows, without a surrogate key."""
+    return dimensions.dim_channel(_raw(spark, raw_dir, "sales_channel"))
+
+
+def dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every customer row with a dense surrogate key."""
+    return dimensions.dim_customer(_raw(spark, raw_dir, "shopper"))
+
+
+def dim_product(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every product row with a dense key, its category name and parent."""
+    return dimensions.dim_product(_raw(spark, raw_dir, "product", "product_category"))
+
+
+def dim_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores with a dense key and their address's city, province, postal code and country."""
+    return dimensions.dim_store(_raw(spark, raw_dir, "retail_store", "address"))
+
+
+def dim_address(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every address with its province name and code and a dense key."""
+    return dimensions.dim_address(_raw(spark, raw_dir, "address", "province"))
+
+
+def dim_calendar(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gap-free daily calendar over the order days."""
+    return dimensions.dim_calendar(_raw(spark, raw_dir, "sales_order"))
+
+
+def dim_province(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Provinces with a dense key and their name."""
+    return dimensions.dim_province(_raw(spark, raw_dir, "province"))
+
+
+def dim_channel_keyed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct channels with a dense key and the code as business key."""
+    return dimensions.dim_channel_keyed(_raw(spark, raw_dir, "sales_channel"))
+
+
+def calendar_day_of_week(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Day of week (Monday 1 to Sunday 7) of every calendar day."""
+    return dimensions.calendar_day_of_week(_raw(spark, raw_dir, "sales_order"))
+
+
+def order_date_bounds(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Earliest and latest parsed order timestamps."""
+    return dimensions.order_date_bounds(_raw(spark, raw_dir, "sales_order")["sales_order"])
+
+
+# -- facts -------------------------------------------------------------------
+
+def fact_sales_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order headers with a day key; fails on a malformed order date."""
+    return facts.fact_sales_order(_raw(spark, raw_dir, "sales_order"))
+
+
+def fact_sales_order_item(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clean order lines."""
+    return facts.fact_sales_order_item(_raw(spark, raw_dir, "sales_order_item"))
+
+
+def fact_payment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments projected to the warehouse columns."""
+    return facts.fact_payment(_raw(spark, raw_dir, "payment"))
+
+
+def fact_shipment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Shipments projected to the warehouse columns."""
+    return facts.fact_shipment(_raw(spark, raw_dir, "shipment"))
+
+
+def fact_nps_response(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Survey answers with parsed response times and a comment column."""
+    return facts.fact_nps_response(_raw(spark, raw_dir, "nps_response"))
+
+
+def fact_web_session(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Web sessions projected to the warehouse columns (needs a web_session table)."""
+    return facts.fact_web_session(_raw(spark, raw_dir, "web_session")["web_session"])
+
+
+def fact_order_item_keyed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clean lines with a dense key and a gross amount."""
+    return facts.fact_order_item_keyed(_raw(spark, raw_dir, "sales_order_item"))
+
+
+def order_discount(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order-level discount: the sum of line discounts of each order."""
+    return facts.order_discount(_raw(spark, raw_dir, "sales_order", "sales_order_item"))
+
+
+def fact_sales_order_keyed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order fact with customer, channel and store surrogate keys."""
+    return facts.fact_sales_order_keyed(
+        _raw(spark, raw_dir, "sales_order", "shopper", "sales_channel", "retail_store", "address")
+    )
+
+
+def fact_sales_order_documented(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order fact under its documented names with the order-level discount."""
+    return facts.fact_sales_order_documented(_raw(spark, raw_dir, "sales_order", "sales_order_item"))
+
+
+def fact_nps_keyed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Survey answers with customer and channel surrogate keys and a day key."""
+    return facts.fact_nps_keyed(_raw(spark, raw_dir, "nps_response", "shopper", "sales_channel"))
+
+
+def fact_payment_conformed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments under their documented names with a paid day key."""
+    return facts.fact_payment_conformed(_raw(spark, raw_dir, "payment"))
+
+
+def fact_shipment_conformed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Shipments with day keys and a delivered flag."""
+    return facts.fact_shipment_conformed(_raw(spark, raw_dir, "shipment"))

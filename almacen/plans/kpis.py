@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almacen.functions.timestamps import parse_timestamp_text, timestamp_of, year_month
-from almacen.plans.orders import VALID_LINES_SQL, distinct_clean_lines, sales_by, sql_timestamp, valid_lines
+from almacen.functions.timestamps import timestamp_of, year_month
+from almacen.plans.orders import VALID_LINES_SQL, sales_by, sql_timestamp, valid_lines
 from almacen.sources.catalog import RawCatalog
 
 
@@ -181,16 +181,3 @@ SELECT year_month, channel_id, COUNT(*) AS responses,
        100.0 * (COUNT(*) FILTER (WHERE score >= 9) - COUNT(*) FILTER (WHERE score <= 6)) / COUNT(*) AS nps
 FROM a GROUP BY year_month, channel_id"""
 
-
-__all__ = [
-    "distinct_clean_lines",
-    "kpi_customers",
-    "kpi_nps",
-    "kpi_payments",
-    "kpi_products",
-    "kpi_sales_by_channel",
-    "kpi_sales_monthly",
-    "kpi_shipments",
-    "nps_figures",
-    "parse_timestamp_text",
-]
