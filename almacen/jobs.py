@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almacen.plans import dimensions, facts, kpis
+from almacen.plans import customers, dimensions, facts, kpis, products, sales_analysis
 from almacen.sources.catalog import RawCatalog
 
 
@@ -175,3 +175,106 @@ def fact_payment_conformed(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fact_shipment_conformed(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Shipments with day keys and a delivered flag."""
     return facts.fact_shipment_conformed(_raw(spark, raw_dir, "shipment"))
+
+
+# -- sales analysis ------------------------------------------------------------
+
+def sales_by_province(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly valid ARS sales and orders by destination province."""
+    return sales_analysis.sales_by_province(
+        _raw(spark, raw_dir, "sales_order", "sales_order_item", "address", "retail_store", "province")
+    )
+
+
+def daily_sales_gap_filled(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily valid ARS sales on a gap-free calendar with a trailing 7-day mean."""
+    return sales_analysis.daily_sales_gap_filled(_raw(spark, raw_dir, "sales_order", "sales_order_item"))
+
+
+def channel_month_over_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Month-over-month growth of valid sales per channel and currency."""
+    return sales_analysis.channel_month_over_month(_raw(spark, raw_dir, "sales_order", "sales_order_item"))
+
+
+def hourly_order_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders and valid orders by weekday and hour of day."""
+    return sales_analysis.hourly_order_heatmap(_raw(spark, raw_dir, "sales_order"))
+
+
+def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Valid orders by number of lines, per channel."""
+    return sales_analysis.basket_size_distribution(_raw(spark, raw_dir, "sales_order", "sales_order_item"))
+
+
+def store_monthly_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores ranked by monthly valid sales, with the previous month's sales."""
+    return sales_analysis.store_monthly_ranking(_raw(spark, raw_dir, "sales_order", "sales_order_item"))
+
+
+# -- products ------------------------------------------------------------------
+
+def top_products_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ten best-selling products of each month, ties at the cut kept."""
+    return products.top_products_monthly(_raw(spark, raw_dir, "sales_order", "sales_order_item"))
+
+
+def product_pareto(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """ABC classification of products by cumulative share of valid sales."""
+    return products.product_pareto(_raw(spark, raw_dir, "sales_order", "sales_order_item"))
+
+
+def price_realization(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Realised selling price against list price per product."""
+    return products.price_realization(_raw(spark, raw_dir, "sales_order", "sales_order_item", "product"))
+
+
+def inactive_product_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Valid sales of inactive products and the last day each was sold."""
+    return products.inactive_product_sales(_raw(spark, raw_dir, "sales_order", "sales_order_item", "product"))
+
+
+def market_basket_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product pairs bought together in at least ten valid orders."""
+    return products.market_basket_pairs(_raw(spark, raw_dir, "sales_order", "sales_order_item"))
+
+
+def category_paths(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Root, depth and id path of every category, flagging broken chains."""
+    return products.category_paths(_raw(spark, raw_dir, "product_category"))
+
+
+def category_rollup_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Own and whole-subtree valid sales of every category."""
+    return products.category_rollup_sales(_raw(spark, raw_dir, "sales_order", "sales_order_item", "product", "product_category"))
+
+
+# -- customers -----------------------------------------------------------------
+
+def customer_rfm_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores of customers with valid ARS orders."""
+    return customers.customer_rfm_segments(_raw(spark, raw_dir, "sales_order", "sales_order_item"))
+
+
+def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly first-purchase cohorts and the share active in later months."""
+    return customers.customer_cohort_retention(_raw(spark, raw_dir, "sales_order", "sales_order_item"))
+
+
+def customer_order_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean, median and longest days between consecutive valid orders."""
+    return customers.customer_order_gaps(_raw(spark, raw_dir, "sales_order", "sales_order_item"))
+
+
+def customer_email_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Emails shared by several customer ids once case and spaces are ignored."""
+    return customers.customer_email_dedup(_raw(spark, raw_dir, "shopper"))
+
+
+def customer_conflicting_versions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer ids with differing record versions and the columns that differ."""
+    return customers.customer_conflicting_versions(_raw(spark, raw_dir, "shopper"))
+
+
+def customer_identity_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer ids grouped by shared emails and phones, followed transitively."""
+    return customers.customer_identity_components(_raw(spark, raw_dir, "shopper"))

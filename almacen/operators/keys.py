@@ -78,38 +78,51 @@ def prefix_sum(
     out: str,
     *,
     inclusive: bool = False,
+    total: str | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows earlier in ``order``.
 
     ``order`` should be a total order over the rows (ties are summed in an
     arbitrary order).  With ``inclusive`` the row's own value is included.
+    With ``total``, that column receives the sum over all rows; it is taken
+    from the per-range table, so it costs no extra pass.
     """
     ranged = df.repartitionByRange(_range_count(df, buckets), *order).withColumn(_PART, F.spark_partition_id())
     totals = ranged.groupBy(_PART).agg(F.sum(value).alias("__total"))
     offsets = totals.select(
         _PART,
         F.sum("__total").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)).alias("__offset"),
+        F.sum("__total").over(Window.partitionBy()).alias("__grand"),
     )
     end = Window.currentRow if inclusive else -1
     within = F.sum(value).over(Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, end))
     result = ranged.withColumn("__within", within).join(F.broadcast(offsets), _PART)
     zero = F.lit(0).cast(result.schema[value].dataType)
-    total = F.coalesce(F.col("__offset"), zero) + F.coalesce(F.col("__within"), zero)
-    return result.withColumn(out, total).select(*[F.col(f"`{c}`") for c in df.columns], out)
+    running = F.coalesce(F.col("__offset"), zero) + F.coalesce(F.col("__within"), zero)
+    extra = [F.coalesce(F.col("__grand"), zero).alias(total)] if total else []
+    return result.withColumn(out, running).select(*[F.col(f"`{c}`") for c in df.columns], out, *extra)
 
 
-def count_before(df: DataFrame, value: str, out: str, *, descending: bool = False) -> DataFrame:
+def count_before(
+    df: DataFrame, value: str, out: str, *, descending: bool = False, total: str | None = None
+) -> DataFrame:
     """Add ``out``: how many rows have a strictly smaller (or larger) non-null ``value``.
 
     Rows are first collapsed to one per distinct value with its multiplicity,
     so a value held by a large share of rows costs one row here; the counts
     then join back on the value.  A null value gets 0 and is never counted.
+    With ``total``, that column receives the number of rows (nulls included).
     """
-    hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
-    order = [F.col(value).desc() if descending else F.col(value).asc()]
-    before = prefix_sum(hist, order, "__n", "__before").select(value, "__before")
-    joined = df.join(before, on=value, how="left")
-    return joined.withColumn(out, F.coalesce(F.col("__before"), F.lit(0)).cast("bigint")).select(
-        *[F.col(f"`{c}`") for c in df.columns], out
+    v = F.col(value)
+    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
+    order = [v.desc_nulls_last() if descending else v.asc_nulls_last()]
+    before = prefix_sum(hist, order, "__n", "__before", total="__all").select(
+        F.col(value).alias("__v"), "__before", "__all"
     )
+    joined = df.join(before, df[value].eqNullSafe(before["__v"]), "left")
+    counted = F.when(v.isNull(), F.lit(0)).otherwise(F.col("__before")).cast("bigint")
+    cols = [*[F.col(f"`{c}`") for c in df.columns], counted.alias(out)]
+    if total:
+        cols.append(F.col("__all").cast("bigint").alias(total))
+    return joined.select(*cols)

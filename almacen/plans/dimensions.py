@@ -233,7 +233,7 @@ SELECT row_number() OVER (ORDER BY {_nf('address_id', 'line1', 'line2', 'city',
        address_id AS address_bk, line1, line2, city, province_id, province_code, province_name, postal_code, country_code, created_at
 FROM j"""
 
-_CALENDAR_DAYS_SQL = f"""
+CALENDAR_DAYS_SQL = f"""
 b AS (SELECT CAST(MIN(t) AS DATE) AS s, CAST(MAX(t) AS DATE) AS e
       FROM (SELECT {sql_timestamp('order_date')} AS t FROM sales_order)),
 r AS (SELECT CASE WHEN s IS NULL THEN DATE '2021-01-01' ELSE s END AS s,
@@ -241,7 +241,7 @@ r AS (SELECT CASE WHEN s IS NULL THEN DATE '2021-01-01' ELSE s END AS s,
 days AS (SELECT CAST(unnest(generate_series(CAST(s AS TIMESTAMP), CAST(e AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date FROM r)"""
 
 DIM_CALENDAR_SQL = f"""
-WITH {_CALENDAR_DAYS_SQL}
+WITH {CALENDAR_DAYS_SQL}
 SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_sk, date,
        CAST(day(date) AS INTEGER) AS day, CAST(month(date) AS INTEGER) AS month, CAST(year(date) AS INTEGER) AS year,
        ['Enero','Febrero','Marzo','Abril','Mayo','Junio','Julio','Agosto','Septiembre','Octubre','Noviembre','Diciembre'][month(date)] AS month_name,
@@ -251,7 +251,7 @@ SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_sk, date,
 FROM days"""
 
 CALENDAR_DAY_OF_WEEK_SQL = f"""
-WITH {_CALENDAR_DAYS_SQL}
+WITH {CALENDAR_DAYS_SQL}
 SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_sk, date, CAST(isodow(date) AS INTEGER) AS dow FROM days"""
 
 ORDER_DATE_BOUNDS_SQL = f"""
