@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almacen.plans import customers, dimensions, facts, kpis, products, sales_analysis
+from almacen.plans import customers, dimensions, facts, kpis, operations, products, quality, sales_analysis
 from almacen.sources.catalog import RawCatalog
 
 
@@ -278,3 +278,74 @@ def customer_conflicting_versions(spark: SparkSession, raw_dir: str) -> DataFram
 def customer_identity_components(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customer ids grouped by shared emails and phones, followed transitively."""
     return customers.customer_identity_components(_raw(spark, raw_dir, "shopper"))
+
+
+# -- operations ----------------------------------------------------------------
+
+def carrier_name_standardization(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every raw carrier spelling with its canonical key and shipment count."""
+    return operations.carrier_name_standardization(_raw(spark, raw_dir, "shipment"))
+
+
+def delivery_time_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact transit-time percentiles per standardised carrier."""
+    return operations.delivery_time_percentiles(_raw(spark, raw_dir, "shipment"))
+
+
+def late_delivery_by_province(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of deliveries over seven days per destination province and month."""
+    return operations.late_delivery_by_province(
+        _raw(spark, raw_dir, "shipment", "sales_order", "address", "province")
+    )
+
+
+def refund_rate_by_method(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refund rate and refunded amount per normalised payment method."""
+    return operations.refund_rate_by_method(_raw(spark, raw_dir, "payment"))
+
+
+def nps_vs_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """NPS by transit time of the customer's latest delivery before answering."""
+    return operations.nps_vs_delivery(_raw(spark, raw_dir, "nps_response", "shipment", "sales_order"))
+
+
+def address_standardization(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Standardised addresses with postal code class and province check."""
+    return operations.address_standardization(_raw(spark, raw_dir, "address", "province"))
+
+
+# -- data quality --------------------------------------------------------------
+
+def raw_null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows and nulls of every raw column."""
+    return quality.raw_null_profile(_raw(spark, raw_dir))
+
+
+def duplicate_row_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact copies, repeated and conflicting keys in every raw table."""
+    return quality.duplicate_row_report(_raw(spark, raw_dir))
+
+
+def orphan_reference_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dangling references between raw tables."""
+    return quality.orphan_reference_report(_raw(spark, raw_dir))
+
+
+def integrity_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The eleven warehouse assumptions and how many rows or ids break each."""
+    return quality.integrity_report(_raw(spark, raw_dir))
+
+
+def timestamp_parse_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw order and survey timestamps counted by layout."""
+    return quality.timestamp_parse_audit(_raw(spark, raw_dir, "sales_order", "nps_response"))
+
+
+def order_line_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each header's subtotal against its clean lines."""
+    return quality.order_line_reconciliation(_raw(spark, raw_dir, "sales_order", "sales_order_item"))
+
+
+def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each order's total against its payments and refunds."""
+    return quality.payment_reconciliation(_raw(spark, raw_dir, "sales_order", "payment"))
