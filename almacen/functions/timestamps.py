@@ -22,6 +22,10 @@ from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType,
 from almacen.functions.numbers import strip_outer_space
 
 TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:([ T])([0-9]{2}):([0-9]{2}):([0-5][0-9]))?$"
+# The same layouts with optional fractional seconds (up to microseconds).
+TIMESTAMP_TEXT_FRACTION = (
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:([ T])([0-9]{2}):([0-9]{2}):([0-5][0-9](?:\.[0-9]{1,6})?))?$"
+)
 
 # Capitalised Spanish month names, January to December.
 SPANISH_MONTHS = (
@@ -30,30 +34,32 @@ SPANISH_MONTHS = (
 )
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, TIMESTAMP_TEXT, group).cast("int")
-
+def parse_timestamp_text(col: Column, *, fraction: bool = False) -> Column:
+    """Lenient parse of timestamp text to ``timestamp_ntz``; null when unparseable.
 
-def parse_timestamp_text(col: Column) -> Column:
-    """Lenient parse of timestamp text to ``timestamp_ntz``; null when unparseable."""
+    With ``fraction``, seconds may carry up to six decimals.
+    """
+    pattern = TIMESTAMP_TEXT_FRACTION if fraction else TIMESTAMP_TEXT
     text = strip_outer_space(col.cast(StringType()))
-    has_time = F.regexp_extract(text, TIMESTAMP_TEXT, 4) != ""
-    hour = F.when(has_time, _part(text, 5)).otherwise(F.lit(0))
-    minute = F.when(has_time, _part(text, 6)).otherwise(F.lit(0))
-    second = F.when(has_time, _part(text, 7)).otherwise(F.lit(0))
-    made = F.try_make_timestamp_ntz(
-        _part(text, 1), _part(text, 2), _part(text, 3), hour, minute, second.cast("decimal(16,6)")
-    )
-    return F.when(text.rlike(TIMESTAMP_TEXT), made)
+
+    def part(group: int, to: str = "int") -> Column:
+        return F.regexp_extract(text, pattern, group).cast(to)
+
+    has_time = F.regexp_extract(text, pattern, 4) != ""
+    hour = F.when(has_time, part(5)).otherwise(F.lit(0))
+    minute = F.when(has_time, part(6)).otherwise(F.lit(0))
+    second = F.when(has_time, part(7, "decimal(16,6)")).otherwise(F.lit(0).cast("decimal(16,6)"))
+    made = F.try_make_timestamp_ntz(part(1), part(2), part(3), hour, minute, second)
+    return F.when(text.rlike(pattern), made)
 
 
-def timestamp_of(col: Column, source_type: DataType | None) -> Column:
+def timestamp_of(col: Column, source_type: DataType | None, *, fraction: bool = False) -> Column:
     """A ``timestamp_ntz`` for a column that may be text or already typed."""
     if isinstance(source_type, TimestampNTZType):
         return col
     if isinstance(source_type, (TimestampType, DateType)):
         return col.cast(TimestampNTZType())
-    return parse_timestamp_text(col)
+    return parse_timestamp_text(col, fraction=fraction)
 
 
 def timestamp_form(col: Column) -> Column:

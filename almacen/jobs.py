@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almacen.plans import customers, dimensions, facts, kpis, operations, products, quality, sales_analysis
+from almacen.plans import customers, dimensions, facts, kpis, operations, products, quality, sales_analysis, warehouse
 from almacen.sources.catalog import RawCatalog
 
 
@@ -349,3 +349,45 @@ def order_line_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each order's total against its payments and refunds."""
     return quality.payment_reconciliation(_raw(spark, raw_dir, "sales_order", "payment"))
+
+
+# -- warehouse writes ------------------------------------------------------------
+
+def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild and publish every dimension, fact and the wide sales table."""
+    return warehouse.refresh_warehouse(spark, raw_dir)
+
+
+def refresh_dimensions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild and publish the six dimension tables."""
+    return warehouse.refresh_dimensions(spark, raw_dir)
+
+
+def refresh_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild and publish the fact tables."""
+    return warehouse.refresh_facts(spark, raw_dir)
+
+
+def refresh_wide_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild and publish the wide sales table."""
+    return warehouse.refresh_wide_table(spark, raw_dir)
+
+
+def export_wide_table_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Export the wide sales table as CSV partitioned by month; rows per partition."""
+    return warehouse.export_wide_table_by_month(spark, raw_dir)
+
+
+def quarantine_order_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write defective raw order lines, with reasons, to the quarantine table."""
+    return warehouse.quarantine_order_lines(spark, raw_dir)
+
+
+def email_validation_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write customer rows with a bad email to their own table; list them."""
+    return warehouse.email_validation_quarantine(spark, raw_dir)
+
+
+def scan_raw_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw tables found in a folder, with column and row counts."""
+    return warehouse.scan_raw_catalog(spark, raw_dir)

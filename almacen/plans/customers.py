@@ -274,8 +274,11 @@ def customer_identity_components(raw: RawCatalog, max_iterations: int = 10_000)
     )
 
 
-def email_problems(shopper: DataFrame) -> DataFrame:
-    """Distinct customer rows with an email problem: missing, malformed, untrimmed or uppercase."""
+def email_problem_rows(shopper: DataFrame) -> DataFrame:
+    """Distinct customer rows whose email is missing, malformed, untrimmed or uppercase.
+
+    The first problem that applies is kept in a ``problem`` column.
+    """
     email = F.col("email")
     trimmed = strip_outer_space(email)
     problem = (
@@ -284,11 +287,12 @@ def email_problems(shopper: DataFrame) -> DataFrame:
         .when(trimmed != email, F.lit("untrimmed"))
         .when(F.lower(email) != email, F.lit("uppercase"))
     )
-    return (
-        shopper.distinct()
-        .select("customer_id", "email", problem.alias("problem"))
-        .where(F.col("problem").isNotNull())
-    )
+    return shopper.distinct().withColumn("problem", problem).where(F.col("problem").isNotNull())
+
+
+def email_problems(shopper: DataFrame) -> DataFrame:
+    """One row per distinct customer row with an email problem: id, raw email, problem."""
+    return email_problem_rows(shopper).select("customer_id", "email", "problem")
 
 
 EMAIL_PROBLEMS_SQL = """

@@ -115,6 +115,32 @@ def dim_store(raw: RawCatalog) -> DataFrame:
     return project_tolerant(keyed.join(lookup, "address_bk", "left"), STORE_COLUMNS)
 
 
+def product_lookup(raw: RawCatalog) -> DataFrame:
+    """Product rows with their category name and parent, without a surrogate key."""
+    products = raw["product"]
+    categories = raw.get("product_category")
+    if categories is None:
+        return products
+    lookup = categories.select(
+        F.col("category_id").alias("category_bk"),
+        F.col("name").alias("category_name"),
+        F.col("parent_id").alias("category_parent_bk"),
+    )
+    return products.withColumnRenamed("category_id", "category_bk").join(lookup, "category_bk", "left")
+
+
+def store_lookup(raw: RawCatalog) -> DataFrame:
+    """Store rows with their address's city, province, postal code and country, without a key."""
+    stores = raw["retail_store"].withColumnRenamed("address_id", "address_bk")
+    addresses = raw.get("address")
+    if addresses is None:
+        return stores
+    lookup = addresses.select(
+        F.col("address_id").alias("address_bk"), "city", "province_id", "postal_code", "country_code"
+    )
+    return stores.join(lookup, "address_bk", "left")
+
+
 def dim_address(raw: RawCatalog) -> DataFrame:
     """Every address row with its province name and code and a dense key.
 

@@ -45,7 +45,7 @@ def _convert(col: Column, source: DataType, target: DataType) -> Column:
     if isinstance(target, DecimalType):
         return parse_decimal(col, target.precision, target.scale, source)
     if isinstance(target, TimestampNTZType):
-        return timestamp_of(col, source)
+        return timestamp_of(col, source, fraction=True)
     if isinstance(target, StringType):
         return col.cast(StringType())
     return col.try_cast(target)
@@ -77,6 +77,8 @@ def _csv_reader(spark: SparkSession):
         .option("escape", '"')
         .option("inferSchema", False)
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
 
 

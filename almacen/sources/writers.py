@@ -47,9 +47,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
             .option("escape", '"')
             .option("encoding", "UTF-8")
             .option("nullValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("emptyValue", '""')
             .option("dateFormat", "yyyy-MM-dd")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         )
         writer.csv(path)
     else:
@@ -59,7 +61,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     if fmt == "csv":
         return (
-            spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+            spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
         )
     return spark.read.parquet(path)
 
