@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almacen.plans import customers, dimensions, facts, kpis, operations, products, quality, sales_analysis, warehouse
 from almacen.sources.catalog import RawCatalog
+from almacen.streaming import jobs as streams
 
 
 def _raw(spark: SparkSession, raw_dir: str, *tables: str) -> RawCatalog:
@@ -391,3 +392,35 @@ def email_validation_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
 def scan_raw_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw tables found in a folder, with column and row counts."""
     return warehouse.scan_raw_catalog(spark, raw_dir)
+
+
+# -- streaming -------------------------------------------------------------------
+
+def stream_valid_sales_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Valid sales per order day and currency, maintained from order and line streams."""
+    return streams.stream_valid_sales_by_day(spark, raw_dir)
+
+
+def stream_order_status_hourly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct orders per hour window and status over the order stream."""
+    return streams.stream_order_status_hourly(spark, raw_dir)
+
+
+def stream_payment_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct payments appended once each from the payment stream."""
+    return streams.stream_payment_dedup(spark, raw_dir)
+
+
+def stream_shipment_latest_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Latest shipment state per order, upserted from the shipment stream."""
+    return streams.stream_shipment_latest_status(spark, raw_dir)
+
+
+def stream_order_payment_match(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First PAID payment within 72 hours of each order, from two streams."""
+    return streams.stream_order_payment_match(spark, raw_dir)
+
+
+def incremental_order_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders and lines appended to their facts as they arrive; returns the line fact."""
+    return streams.incremental_order_load(spark, raw_dir)
