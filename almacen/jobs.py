@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almacen.plans import customers, dimensions, facts, kpis, operations, products, quality, sales_analysis, warehouse
+from almacen.plans import approx, customers, dimensions, facts, kpis, operations, products, quality, sales_analysis, warehouse
 from almacen.sources.catalog import RawCatalog
 from almacen.streaming import jobs as streams
 
@@ -424,3 +424,25 @@ def stream_order_payment_match(spark: SparkSession, raw_dir: str) -> DataFrame:
 def incremental_order_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and lines appended to their facts as they arrive; returns the line fact."""
     return streams.incremental_order_load(spark, raw_dir)
+
+
+# -- approximate figures and samples ---------------------------------------------
+
+def approx_distinct_customers_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per month."""
+    return approx.approx_distinct_customers_monthly(_raw(spark, raw_dir, "sales_order"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of valid order totals per channel."""
+    return approx.approx_order_value_quantiles(_raw(spark, raw_dir, "sales_order"))
+
+
+def approx_heavy_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products on at least one percent of order lines."""
+    return approx.approx_heavy_products(_raw(spark, raw_dir, "sales_order_item"))
+
+
+def sample_orders_for_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A one-percent stratified random sample of valid orders per month and channel."""
+    return approx.sample_orders_for_audit(_raw(spark, raw_dir, "sales_order"))
