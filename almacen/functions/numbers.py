@@ -15,9 +15,14 @@ from pyspark.sql.types import DataType, DecimalType, NumericType, StringType
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
+# The white space characters removed from the ends of text: space, tab, new
+# line, vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_outer_space(col: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, new lines)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_plain_decimal(text: Column) -> Column:

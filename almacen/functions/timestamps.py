@@ -37,19 +37,23 @@ SPANISH_MONTHS = (
 def parse_timestamp_text(col: Column, *, fraction: bool = False) -> Column:
     """Lenient parse of timestamp text to ``timestamp_ntz``; null when unparseable.
 
-    With ``fraction``, seconds may carry up to six decimals.
+    The layout is checked once with a regular expression; its fields then
+    sit at fixed positions.  With ``fraction``, seconds may carry up to six
+    decimals.
     """
     pattern = TIMESTAMP_TEXT_FRACTION if fraction else TIMESTAMP_TEXT
     text = strip_outer_space(col.cast(StringType()))
 
-    def part(group: int, to: str = "int") -> Column:
-        return F.regexp_extract(text, pattern, group).cast(to)
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
 
-    has_time = F.regexp_extract(text, pattern, 4) != ""
-    hour = F.when(has_time, part(5)).otherwise(F.lit(0))
-    minute = F.when(has_time, part(6)).otherwise(F.lit(0))
-    second = F.when(has_time, part(7, "decimal(16,6)")).otherwise(F.lit(0).cast("decimal(16,6)"))
-    made = F.try_make_timestamp_ntz(part(1), part(2), part(3), hour, minute, second)
+    has_time = F.length(text) > 10
+    hour = F.when(has_time, part(12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, part(15, 2)).otherwise(F.lit(0))
+    second = F.when(has_time, F.substring(text, 18, 9).cast("decimal(16,6)")).otherwise(
+        F.lit(0).cast("decimal(16,6)")
+    )
+    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second)
     return F.when(text.rlike(pattern), made)
 
 
@@ -65,7 +69,7 @@ def timestamp_of(col: Column, source_type: DataType | None, *, fraction: bool =
 def timestamp_form(col: Column) -> Column:
     """Classify raw timestamp text: datetime, datetime_t, date, null or unparseable."""
     text = strip_outer_space(col.cast(StringType()))
-    sep = F.regexp_extract(text, TIMESTAMP_TEXT, 4)
+    sep = F.substring(text, 11, 1)
     parsed = parse_timestamp_text(col)
     return (
         F.when(col.isNull(), F.lit("null"))
