@@ -11,7 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almacen.plans import approx, customers, dimensions, facts, kpis, operations, products, quality, sales_analysis, warehouse
+from almacen.plans import (
+    approx,
+    customers,
+    dimensions,
+    facts,
+    kpis,
+    models,
+    operations,
+    products,
+    quality,
+    sales_analysis,
+    warehouse,
+)
 from almacen.sources.catalog import RawCatalog
 from almacen.streaming import jobs as streams
 
@@ -446,3 +458,22 @@ def approx_heavy_products(spark: SparkSession, raw_dir: str) -> DataFrame:
 def sample_orders_for_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """A one-percent stratified random sample of valid orders per month and channel."""
     return approx.sample_orders_for_audit(_raw(spark, raw_dir, "sales_order"))
+
+
+# -- models and forecasts ----------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers clustered into behavioural segments with k-means."""
+    return models.customer_segments_kmeans(_raw(spark, raw_dir, "sales_order", "sales_order_item", "sales_channel"))
+
+
+def daily_sales_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Next 28 days of valid ARS sales per channel."""
+    return models.daily_sales_forecast(_raw(spark, raw_dir, "sales_order", "sales_order_item"))
+
+
+def nps_promoter_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Held-out survey answers scored by a promoter model trained on the rest."""
+    return models.nps_promoter_model(
+        _raw(spark, raw_dir, "nps_response", "sales_order", "sales_order_item", "payment", "shipment")
+    )
