@@ -23,6 +23,7 @@ from almacen.plans import (
     quality,
     sales_analysis,
     warehouse,
+    wide,
 )
 from almacen.sources.catalog import RawCatalog
 from almacen.streaming import jobs as streams
@@ -477,3 +478,8 @@ def nps_promoter_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     return models.nps_promoter_model(
         _raw(spark, raw_dir, "nps_response", "sales_order", "sales_order_item", "payment", "shipment")
     )
+
+
+def wide_sales_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 63-column wide sales table, one row per order line, without writing it."""
+    return wide.wide_sales_table(_raw(spark, raw_dir))
