@@ -16,6 +16,7 @@ from almacen.functions.text import email_key, phone_key, well_formed_email
 from almacen.operators.keys import count_before
 from almacen.plans.dimensions import order_date_bounds
 from almacen.plans.orders import VALID_LINES_SQL, sql_timestamp, valid_lines
+from almacen.session import checkpoint_lineage
 from almacen.sources.catalog import RawCatalog
 
 DEFAULT_CURRENCY = "ARS"
@@ -227,16 +228,6 @@ SELECT customer_id, rows, versions,
 FROM g JOIN r USING (customer_id)"""
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        return df
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
-
-
 def customer_identity_components(raw: RawCatalog, max_iterations: int = 10_000) -> DataFrame:
     """Group customer ids linked, directly or through others, by a shared email or phone.
 
@@ -253,7 +244,7 @@ def customer_identity_components(raw: RawCatalog, max_iterations: int = 10_000)
     email_edges = shopper.select("customer_id", F.concat(F.lit("e:"), F.when(one_at, em)).alias("key"))
     phone_edges = shopper.select("customer_id", F.concat(F.lit("p:"), phone_key(F.col("phone"))).alias("key"))
     edges = email_edges.unionByName(phone_edges).where(F.col("key").isNotNull()).distinct()
-    edges = _checkpoint(edges)
+    edges = checkpoint_lineage(edges)
     labels = shopper.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     for i in range(max_iterations):
         key_label = edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
@@ -261,7 +252,7 @@ def customer_identity_components(raw: RawCatalog, max_iterations: int = 10_000)
         updated = labels.join(proposed, "customer_id", "left").select(
             "customer_id", F.least("label", F.coalesce("proposed", "label")).alias("label")
         )
-        updated = _checkpoint(updated)
+        updated = checkpoint_lineage(updated)
         changed = updated.join(labels.withColumnRenamed("label", "old"), "customer_id").where(
             F.col("label") < F.col("old")
         )

@@ -7,10 +7,11 @@ product map-side) rather than a join keyed by product on raw lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almacen.operators.keys import prefix_sum
+from almacen.session import checkpoint_lineage
 from almacen.plans.orders import VALID_LINES_SQL, valid_lines
 from almacen.sources.catalog import RawCatalog
 
@@ -185,16 +186,6 @@ FROM p, n, c ca, c cb WHERE ca.product_id = p.product_a AND cb.product_id = p.pr
 
 # -- category tree -------------------------------------------------------------
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iteration when the session names a checkpoint folder."""
-    spark: SparkSession = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
-    return df
-
-
 def category_paths(raw: RawCatalog) -> DataFrame:
     """Each category's root, depth and id path, flagging dangling parents and cycles.
 
@@ -234,7 +225,7 @@ def category_paths(raw: RawCatalog) -> DataFrame:
         )
         state = state.where(F.col("done")).unionByName(advanced)
         if i % 4 == 0:
-            state = _checkpointed(state)
+            state = checkpoint_lineage(state)
     return state.select(
         "category_id",
         F.col("top").alias("root_id"),

@@ -48,3 +48,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return current
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def checkpoint_lineage(df):
+    """Materialise ``df`` in the session's shared checkpoint folder and cut its lineage.
+
+    Used by iterative jobs so that each round's plan stays short.  Without a
+    configured checkpoint folder the DataFrame is returned unchanged.
+    """
+    spark = df.sparkSession
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

@@ -89,8 +89,12 @@ def _null_tokens_to_null(df: DataFrame) -> DataFrame:
     )
 
 
-def _locate(spark: SparkSession, folder: str, table: str) -> tuple[str, str] | None:
-    entries = dict(fs.list_dir(spark, folder))
+def _locate(
+    spark: SparkSession, folder: str, table: str, entries: dict[str, bool] | None = None
+) -> tuple[str, str] | None:
+    """Where a table lives in ``folder`` and its format; ``entries`` is the folder listing if known."""
+    if entries is None:
+        entries = dict(fs.list_dir(spark, folder))
     for fmt in _FORMATS:
         name = f"{table}.{fmt}"
         if name in entries:
@@ -126,8 +130,9 @@ class RawCatalog(Mapping[str, DataFrame]):
         """
         wanted = tuple(tables) if tables is not None else tuple(RAW_SCHEMAS)
         found = {}
+        entries = dict(fs.list_dir(spark, folder))
         for table in wanted:
-            where = _locate(spark, folder, table)
+            where = _locate(spark, folder, table, entries)
             if where is not None:
                 path, fmt = where
                 found[table] = read_raw_table(spark, path, fmt, RAW_SCHEMAS.get(table))

@@ -57,8 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_locations(spark: SparkSession, job: str, raw_dir: str, out_dir: str | None = None) -> tuple[str, str]:
-    """(checkpoint folder, output folder) of one streaming job over one input folder."""
-    tag = _tag(raw_dir)
-    checkpoint = fs.join(checkpoint_root(spark), job, tag)
-    output = fs.join(out_dir or fs.join(warehouse_dir(spark), "streams"), job, tag)
+    """(checkpoint folder, output folder) of one streaming job over one input folder.
+
+    The checkpoint is keyed by both the input and the output folder, so
+    progress always belongs to the output it was made for.
+    """
+    output = fs.join(out_dir or fs.join(warehouse_dir(spark), "streams"), job, _tag(raw_dir))
+    checkpoint = fs.join(checkpoint_root(spark), job, _tag(raw_dir + "|" + output))
     return checkpoint, output

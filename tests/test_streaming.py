@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from almacen.sources.catalog import RawCatalog
 from almacen.streaming import jobs as streams
@@ -49,3 +50,23 @@ def test_stream_with_restart_equals_batch(spark, split_input, odd_dir, job, sql)
         later[name].repartition(2).write.mode("append").parquet(os.path.join(folder, name))
     result = job(spark, folder, out, max_files_per_trigger=1)
     assert_same(result, odd_dir, sql)
+
+
+def test_incremental_load_stops_on_malformed_date_without_committing(spark, small_dir):
+    raw = RawCatalog.from_folder(spark, small_dir, ("sales_order", "sales_order_item"))
+    folder = tempfile.mkdtemp(prefix="almacen-in-")
+    out = tempfile.mkdtemp(prefix="almacen-out-")
+    for name in ("sales_order", "sales_order_item"):
+        raw[name].write.parquet(os.path.join(folder, name))
+    lines = streams.incremental_order_load(spark, folder, out).count()
+    order_fact = next(
+        os.path.join(root, d) for root, dirs, _ in os.walk(out) for d in dirs if d == "fact_sales_order"
+    )
+    orders = spark.read.parquet(order_fact).count()
+    assert lines > 0 and orders == raw["sales_order"].count()
+    # A later file with a malformed order date, made up for this test.
+    bad = raw["sales_order"].limit(3).withColumn("order_date", F.lit("31/02/2023"))
+    bad.write.mode("append").parquet(os.path.join(folder, "sales_order"))
+    with pytest.raises(Exception):
+        streams.incremental_order_load(spark, folder, out)
+    assert spark.read.parquet(order_fact).count() == orders

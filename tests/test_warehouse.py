@@ -88,3 +88,22 @@ def test_scan_raw_catalog_csv_and_parquet(spark, small_dir, out_dir):
             for f in df.schema.fields
         ])
         assert rows_of(again[name]) == rows_of(expected), name
+
+
+def test_refresh_without_provinces_fails_before_writing(spark, small_dir, out_dir):
+    folder = tempfile.mkdtemp(prefix="almacen-noprov-")
+    raw = RawCatalog.from_folder(spark, small_dir)
+    for name in raw:
+        if name != "province":
+            raw[name].write.parquet(os.path.join(folder, f"{name}.parquet"))
+    with pytest.raises(ValueError):
+        warehouse.refresh_dimensions(spark, folder, out_dir)
+    assert not os.path.exists(os.path.join(out_dir, "dim_channel"))
+
+
+def test_missing_line_column_fails(spark, small_dir):
+    raw = RawCatalog.from_folder(spark, small_dir)
+    broken = raw.with_table("sales_order_item", raw["sales_order_item"].drop("line_total"))
+    from almacen.plans import facts
+    with pytest.raises(ValueError, match="line_total"):
+        facts.fact_sales_order_item(broken)
