@@ -22,7 +22,12 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("almacen-tests", cores=4, shuffle_partitions=4)
+    import tempfile
+
+    scratch = tempfile.mkdtemp(prefix="almacen-tests-")
+    session = local_session(
+        "almacen-tests", cores=4, shuffle_partitions=4, extra={"spark.sql.warehouse.dir": os.path.join(scratch, "wh")}
+    )
     yield session
     session.stop()
 
