@@ -50,11 +50,16 @@ def dense_key(
 
     Within each range the rows are sorted and numbered by their position in
     the partition (the low 33 bits of ``monotonically_increasing_id``), so no
-    second shuffle is needed to number them.
+    second shuffle is needed to number them.  The table of range sizes has
+    one row per range, so it is broadcast.
     """
-    orders = sort_orders(order_cols)
+    # A unique id as the last sort column lets the range partitioner split a
+    # large group of identical rows; such rows are interchangeable, so the
+    # keys they receive do not depend on it.
+    salted = df.withColumn("__salt", F.monotonically_increasing_id())
+    orders = sort_orders([*order_cols, "__salt"])
     ranged = (
-        df.repartitionByRange(_range_count(df, buckets), *orders)
+        salted.repartitionByRange(_range_count(df, buckets), *orders)
         .sortWithinPartitions(*orders)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("bigint"), 33))
@@ -126,3 +131,26 @@ def count_before(
     if total:
         cols.append(F.col("__all").cast("bigint").alias(total))
     return joined.select(*cols)
+
+
+def position_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
+    """Add ``out``: the 0-based position of each row within its group in ``order``.
+
+    ``order`` must make rows within a group distinct.  Positions come from a
+    running count over (group, order) computed range by range, minus the
+    number of rows in earlier groups, so a group of any size is spread over
+    many tasks (unlike a window partitioned by the group).
+    """
+    keyed = df.withColumn("__one", F.lit(1).cast("bigint"))
+    group_order = [F.col(g).asc_nulls_first() for g in group]
+    running = prefix_sum(keyed, [*group_order, *order], "__one", "__global")
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("__size"))
+    starts = prefix_sum(sizes, group_order, "__size", "__start").select(
+        *[F.col(g).alias(f"__g_{g}") for g in group], "__start"
+    )
+    same = None
+    for g in group:
+        cond = F.col(g).eqNullSafe(F.col(f"__g_{g}"))
+        same = cond if same is None else same & cond
+    joined = running.join(starts, same)
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("__global") - F.col("__start")).alias(out))

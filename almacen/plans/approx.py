@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almacen.operators.columns import status_in_set
-from almacen.operators.keys import prefix_sum
+from almacen.operators.keys import position_in_group, prefix_sum
 from almacen.plans.orders import VALID_STATUSES, parsed_headers, sql_timestamp
 from almacen.sources.catalog import RawCatalog
 
@@ -63,10 +63,9 @@ def sample_orders_for_audit(raw: RawCatalog, fraction: float = 0.01, seed: int |
     """A stratified random sample of valid orders: ``max(1, ceil(fraction * s))`` per month and channel.
 
     Each order gets a pseudo-random key from a hash of its id and the seed,
-    so a seeded draw is the same under any partitioning.  The smallest keys
-    of each stratum are taken.  To keep the ranking window small, only
-    orders whose key falls under a per-stratum threshold (a few times the
-    wanted share) are ranked; a stratum where too few pass is ranked whole.
+    so a seeded draw is the same under any partitioning.  The orders with
+    the smallest keys of each stratum are taken; their positions come from
+    :func:`position_in_group`, so no stratum is ranked inside one task.
     """
     if seed is None:
         seed = random.SystemRandom().randrange(1 << 31)
@@ -85,22 +84,10 @@ def sample_orders_for_audit(raw: RawCatalog, fraction: float = 0.01, seed: int |
         F.col("year_month").alias("s_month"),
         F.col("channel_id").alias("s_channel"),
         F.greatest(F.lit(1), F.ceil(F.col("size") * F.lit(fraction))).cast("bigint").alias("wanted"),
-        F.least(F.lit(1.0), (F.ceil(F.col("size") * F.lit(fraction)) * 3 + 30) / F.col("size")).alias("threshold"),
     )
+    ranked = position_in_group(population, stratum, [F.col("key").asc(), F.col("order_id").asc()], "position")
     same_stratum = F.col("year_month").eqNullSafe(F.col("s_month")) & F.col("channel_id").eqNullSafe(F.col("s_channel"))
-    # One row per stratum (months x channels), so the table is small and safe to broadcast.
-    joined = population.join(F.broadcast(sizes), same_stratum).drop("s_month", "s_channel")
-    passing = joined.where(F.col("key") <= F.col("threshold"))
-    short = (
-        passing.groupBy(*stratum).agg(F.count(F.lit(1)).alias("passed"), F.first("wanted").alias("needed"))
-        .where(F.col("passed") < F.col("needed"))
-        .select(F.col("year_month").alias("s_month"), F.col("channel_id").alias("s_channel"))
-    )
-    candidates = passing.unionByName(
-        joined.join(F.broadcast(short), same_stratum, "left_semi")
-    ).dropDuplicates(["order_id"])
-    rank = F.row_number().over(Window.partitionBy(*stratum).orderBy("key", "order_id"))
-    return candidates.withColumn("r", rank).where(F.col("r") <= F.col("wanted")).select(
+    return ranked.join(sizes, same_stratum).where(F.col("position") < F.col("wanted")).select(
         "order_id", "year_month", "channel_id"
     )
 

@@ -29,3 +29,29 @@ def test_dense_keys_do_not_depend_on_partitioning(spark, small_dir):
     b = {tuple(r) for r in dense_key(shopper.repartition(7), "k", cols, buckets=5).collect()}
     assert a == b
     assert sorted(r[0] for r in a) == list(range(1, shopper.count() + 1))
+
+
+def test_dense_keys_with_a_large_group_of_copies(spark):
+    # Made-up rows for this test: one row copied 3000 times among a few distinct ones.
+    from almacen.operators.keys import dense_key
+
+    rows = [(1, "a")] * 3000 + [(0, "z"), (2, "b"), (None, "n")]
+    df = spark.createDataFrame(rows, "id bigint, v string").repartition(5)
+    keyed = dense_key(df, "k", ["id", "v"], buckets=4).collect()
+    assert sorted(r["k"] for r in keyed) == list(range(1, 3004))
+    by_row = {}
+    for r in keyed:
+        by_row.setdefault((r["id"], r["v"]), []).append(r["k"])
+    assert by_row[(None, "n")] == [1] and by_row[(0, "z")] == [2] and by_row[(2, "b")] == [3003]
+    assert sorted(by_row[(1, "a")]) == list(range(3, 3003))
+
+
+def test_positions_within_groups(spark):
+    from pyspark.sql import functions as F
+
+    from almacen.operators.keys import position_in_group
+
+    rows = [(g, i) for g in (None, 1, 2) for i in range(50 if g == 1 else 5)]
+    df = spark.createDataFrame(rows, "g bigint, i bigint")
+    got = position_in_group(df, ["g"], [F.col("i").asc()], "p").collect()
+    assert all(r["p"] == r["i"] for r in got) and len(got) == len(rows)
