@@ -483,3 +483,13 @@ def nps_promoter_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 def wide_sales_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The 63-column wide sales table, one row per order line, without writing it."""
     return wide.wide_sales_table(_raw(spark, raw_dir))
+
+
+def build_dimensions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the six dimensions as a set, without writing; their row counts."""
+    return warehouse.count_tables(spark, warehouse.build_dimensions(_raw(spark, raw_dir)))
+
+
+def build_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the fact tables as a set, without writing; their row counts."""
+    return warehouse.count_tables(spark, warehouse.build_facts(_raw(spark, raw_dir)))

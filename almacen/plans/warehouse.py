@@ -69,6 +69,15 @@ def _row_counts(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parqu
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def count_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Row counts of lazily built tables, as one union of aggregates (nothing is written)."""
+    frames = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
 def _publish(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str | None) -> DataFrame:
     if "fact_sales_order_item" in tables:
         require_rows(tables["fact_sales_order_item"], "the order line fact")
