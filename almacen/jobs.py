@@ -493,3 +493,8 @@ def build_dimensions(spark: SparkSession, raw_dir: str) -> DataFrame:
 def build_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build the fact tables as a set, without writing; their row counts."""
     return warehouse.count_tables(spark, warehouse.build_facts(_raw(spark, raw_dir)))
+
+
+def order_fulfilment_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days from order to first shipment and delivery per channel and order month."""
+    return operations.order_fulfilment_lag(_raw(spark, raw_dir, "sales_order", "shipment"))

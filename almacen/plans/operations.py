@@ -14,7 +14,7 @@ from almacen.functions.text import carrier_key, squeeze_spaces
 from almacen.functions.timestamps import timestamp_of, year_month
 from almacen.operators.stats import nearest_rank_percentiles
 from almacen.plans.kpis import nps_figures
-from almacen.plans.orders import sql_timestamp
+from almacen.plans.orders import sql_timestamp, valid_headers
 from almacen.sources.catalog import RawCatalog
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -180,6 +180,41 @@ def address_standardization(raw: RawCatalog) -> DataFrame:
     )
 
 
+def order_fulfilment_lag(raw: RawCatalog) -> DataFrame:
+    """Days from order to first shipment and to first delivery, per channel and order month.
+
+    Valid, dated orders (one time per order: its earliest header) are joined
+    to the first ``shipped_at`` and first ``delivered_at`` of their distinct
+    shipment rows.  Per raw channel and ``year_month`` of the order:
+    ``valid_orders``; ``shipped_orders`` with any shipment time;
+    ``mean_days_to_ship`` and ``mean_days_to_deliver`` as fractional days
+    (negative lags, from shipments stamped before the order, included);
+    ``delivered_7d_share``, the share of delivered orders delivered within
+    seven days of the order.
+    """
+    headers = valid_headers(raw["sales_order"]).where(F.col("order_at").isNotNull())
+    per_order = headers.groupBy("order_id", "channel_id").agg(F.min("order_at").alias("order_at"))
+    ships = raw["shipment"].distinct().where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.min("shipped_at").alias("first_shipped"), F.min("delivered_at").alias("first_delivered")
+    )
+    days = F.lit(float(_MICROS_PER_DAY))
+    to_ship = F.timestamp_diff("MICROSECOND", F.col("order_at"), F.col("first_shipped")) / days
+    to_deliver = F.timestamp_diff("MICROSECOND", F.col("order_at"), F.col("first_delivered")) / days
+    joined = per_order.join(ships, "order_id", "left").select(
+        "channel_id", year_month(F.col("order_at")).alias("year_month"),
+        to_ship.alias("to_ship"), to_deliver.alias("to_deliver"),
+    )
+    return joined.groupBy("channel_id", "year_month").agg(
+        F.count(F.lit(1)).alias("valid_orders"),
+        F.count("to_ship").alias("shipped_orders"),
+        F.avg("to_ship").alias("mean_days_to_ship"),
+        F.avg("to_deliver").alias("mean_days_to_deliver"),
+        F.try_divide(F.count_if(F.col("to_deliver") <= 7), F.count("to_deliver")).cast("double").alias(
+            "delivered_7d_share"
+        ),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -256,3 +291,19 @@ SELECT address_id, upper({_SQUEEZE.format('line1')}) AS line1_std, upper({_SQUEE
             ELSE 'invalid' END AS postal_kind,
        a.province_id IN (SELECT province_id FROM p) AND a.province_id IS NOT NULL AS province_known
 FROM a"""
+
+ORDER_FULFILMENT_LAG_SQL = f"""
+WITH h AS (SELECT order_id, channel_id, {sql_timestamp('order_date')} AS t FROM (SELECT DISTINCT * FROM sales_order)
+           WHERE status IN ('PAID', 'FULFILLED') AND order_id IS NOT NULL),
+o AS (SELECT order_id, channel_id, MIN(t) AS order_at FROM h WHERE t IS NOT NULL GROUP BY order_id, channel_id),
+s AS (SELECT order_id, MIN(shipped_at) AS fs, MIN(delivered_at) AS fd FROM (SELECT DISTINCT * FROM shipment)
+      WHERE order_id IS NOT NULL GROUP BY order_id),
+j AS (SELECT o.channel_id, strftime(o.order_at, '%Y-%m') AS year_month,
+             (epoch_us(s.fs) - epoch_us(o.order_at)) / 86400000000.0 AS to_ship,
+             (epoch_us(s.fd) - epoch_us(o.order_at)) / 86400000000.0 AS to_deliver
+      FROM o LEFT JOIN s USING (order_id))
+SELECT channel_id, year_month, COUNT(*) AS valid_orders, COUNT(to_ship) AS shipped_orders,
+       AVG(to_ship) AS mean_days_to_ship, AVG(to_deliver) AS mean_days_to_deliver,
+       CASE WHEN COUNT(to_deliver) = 0 THEN NULL
+            ELSE CAST(COUNT(*) FILTER (WHERE to_deliver <= 7) AS DOUBLE) / COUNT(to_deliver) END AS delivered_7d_share
+FROM j GROUP BY channel_id, year_month"""

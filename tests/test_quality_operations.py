@@ -15,6 +15,7 @@ CASES = [
     (jobs.refund_rate_by_method, operations.REFUND_RATE_BY_METHOD_SQL),
     (jobs.nps_vs_delivery, operations.NPS_VS_DELIVERY_SQL),
     (jobs.address_standardization, operations.ADDRESS_STANDARDIZATION_SQL),
+    (jobs.order_fulfilment_lag, operations.ORDER_FULFILMENT_LAG_SQL),
     (jobs.raw_null_profile, quality.RAW_NULL_PROFILE_SQL),
     (jobs.duplicate_row_report, quality.DUPLICATE_ROW_REPORT_SQL),
     (jobs.orphan_reference_report, quality.ORPHAN_REFERENCE_REPORT_SQL),
