@@ -3,7 +3,8 @@
 Features are built with DataFrame operations and models are trained with
 Spark MLlib, so both scale with the cluster.  Point-in-time features (what
 was known before a survey answer) come from one time-ordered event stream
-per customer with running sums, never from pairing answers with orders.
+per customer with running sums (:func:`running_in_group`, which also splits
+a customer with very many events), never from pairing answers with orders.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almacen.functions.timestamps import day_of_week, timestamp_of
+from almacen.operators.asof import running_in_group
 from almacen.plans.orders import valid_lines
 from almacen.sources.catalog import RawCatalog
 
@@ -144,11 +146,9 @@ def answer_features(raw: RawCatalog) -> DataFrame:
             *[F.lit(0.0).alias(n) for n in ("orders", "spend", "refunds", "deliveries", "transit_days", "late")]
         ))
     )
-    before = Window.partitionBy("customer_id").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    running = events.select(
-        "customer_id", "kind", "nps_id", "score",
-        *[F.sum(n).over(before).alias(n) for n in ("orders", "spend", "refunds", "deliveries", "transit_days", "late")],
-    )
+    names = ("orders", "spend", "refunds", "deliveries", "transit_days", "late")
+    ordered = running_in_group(events, "customer_id", [F.col("t").asc(), F.col("kind").asc()], sums=names)
+    running = ordered.select("customer_id", "kind", "nps_id", "score", *[F.col(f"{n}_so_far").alias(n) for n in names])
     return running.where(F.col("kind") == 1).select(
         "nps_id", "customer_id",
         (F.col("score") >= 9).cast("double").alias("label"),

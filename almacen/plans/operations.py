@@ -6,12 +6,13 @@ on normalised keys (see :mod:`almacen.functions.text`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almacen.functions.numbers import strip_outer_space
 from almacen.functions.text import carrier_key, squeeze_spaces
 from almacen.functions.timestamps import timestamp_of, year_month
+from almacen.operators.asof import last_value_so_far
 from almacen.operators.stats import nearest_rank_percentiles
 from almacen.plans.kpis import nps_figures
 from almacen.plans.orders import sql_timestamp, valid_headers
@@ -104,9 +105,10 @@ def nps_vs_delivery(raw: RawCatalog) -> DataFrame:
     This is an as-of join done without pairing answers with shipments: the
     answers and the delivered shipments of each customer are put in one
     time-ordered stream, and each answer takes the last shipment before it
-    (``last(..., ignorenulls)`` over a running window).  Shipments sort
-    before answers at the same instant, and among shipments delivered at the
-    same instant the smallest id sorts last, so it wins the tie.
+    (:func:`last_value_so_far`, which splits a customer with very many events
+    over several tasks).  Shipments sort before answers at the same instant;
+    among shipments delivered at the same instant the smallest id wins, and
+    among rows of one id the latest ``shipped_at``.
     """
     nps = raw["nps_response"]
     types = {f.name: f.dataType for f in nps.schema.fields}
@@ -120,6 +122,7 @@ def nps_vs_delivery(raw: RawCatalog) -> DataFrame:
             F.lit(1).alias("kind"),
             F.lit(None).cast("bigint").alias("sid"),
             F.lit(None).cast("string").alias("bucket_if_last"),
+            F.lit(None).cast("timestamp_ntz").alias("shipped"),
             "score",
         )
     )
@@ -143,17 +146,14 @@ def nps_vs_delivery(raw: RawCatalog) -> DataFrame:
             F.lit(0).alias("kind"),
             F.col("shipment_id").alias("sid"),
             bucket.alias("bucket_if_last"),
+            F.col("shipped_at").alias("shipped"),
             F.lit(None).cast("int").alias("score"),
         )
     )
     events = answers.unionByName(shipments)
-    running = (
-        Window.partitionBy("customer_id")
-        .orderBy("t", "kind", F.col("sid").desc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    latest = F.last(F.when(F.col("kind") == 0, F.col("bucket_if_last")), ignorenulls=True).over(running)
-    tagged = events.withColumn("bucket", F.coalesce(latest, F.lit("none"))).where(F.col("kind") == 1)
+    order = [F.col("t").asc(), F.col("kind").asc(), F.col("sid").desc_nulls_last(), F.col("shipped").asc_nulls_first()]
+    latest = last_value_so_far(events, "customer_id", order, "bucket_if_last", "latest")
+    tagged = latest.withColumn("bucket", F.coalesce("latest", F.lit("none"))).where(F.col("kind") == 1)
     return nps_figures(tagged, "bucket").select("bucket", "responses", "promoters", "detractors", "nps")
 
 
@@ -268,7 +268,8 @@ h AS (SELECT DISTINCT order_id, customer_id FROM sales_order WHERE order_id IS N
 s AS (SELECT DISTINCT sh.*, h.customer_id FROM (SELECT DISTINCT * FROM shipment) sh JOIN h USING (order_id)
       WHERE sh.delivered_at IS NOT NULL),
 m AS (SELECT ans.aid, ans.score, s.shipped_at, s.delivered_at,
-             ROW_NUMBER() OVER (PARTITION BY ans.aid ORDER BY s.delivered_at DESC, s.shipment_id ASC) AS rn
+             ROW_NUMBER() OVER (PARTITION BY ans.aid ORDER BY s.delivered_at DESC, s.shipment_id ASC,
+                                s.shipped_at DESC NULLS LAST) AS rn
       FROM ans LEFT JOIN s ON s.customer_id = ans.customer_id AND s.delivered_at <= ans.t),
 b AS (SELECT score, CASE WHEN delivered_at IS NULL THEN 'none' WHEN shipped_at IS NULL THEN 'unknown'
              WHEN floor((epoch_us(delivered_at) - epoch_us(shipped_at)) / 86400000000.0) <= 2 THEN '0-2'

@@ -55,3 +55,32 @@ def test_positions_within_groups(spark):
     df = spark.createDataFrame(rows, "g bigint, i bigint")
     got = position_in_group(df, ["g"], [F.col("i").asc()], "p").collect()
     assert all(r["p"] == r["i"] for r in got) and len(got) == len(rows)
+
+
+def test_last_value_so_far_splits_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from almacen.operators.asof import last_value_so_far
+
+    # Made-up events for this test: group 1 has many rows spread over several ranges,
+    # with a value every 7th row; group 2 has two rows.
+    rows = [(1, t, ("v%d" % t) if t % 7 == 0 else None) for t in range(1, 400)] + [(2, 1, None), (2, 2, "w")]
+    df = spark.createDataFrame(rows, "g bigint, t bigint, v string")
+    got = {(r["g"], r["t"]): r["o"]
+           for r in last_value_so_far(df, "g", [F.col("t").asc()], "v", "o", buckets=6).collect()}
+    for g, t, _ in rows:
+        if g == 1:
+            assert got[(g, t)] == (("v%d" % (t - t % 7)) if t >= 7 else None)
+    assert got[(2, 1)] is None and got[(2, 2)] == "w"
+
+
+def test_running_sums_across_ranges(spark):
+    from pyspark.sql import functions as F
+
+    from almacen.operators.asof import running_in_group
+
+    rows = [(1, t, float(t)) for t in range(1, 300)] + [(2, 1, 5.0)]
+    df = spark.createDataFrame(rows, "g bigint, t bigint, x double")
+    got = {(r["g"], r["t"]): r["x_so_far"]
+           for r in running_in_group(df, "g", [F.col("t").asc()], sums=["x"], buckets=5).collect()}
+    assert all(got[(1, t)] == t * (t + 1) / 2 for t in range(1, 300)) and got[(2, 1)] == 5.0
