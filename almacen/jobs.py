@@ -474,7 +474,7 @@ def daily_sales_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def nps_promoter_model(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Held-out survey answers scored by a promoter model trained on the rest."""
+    """Survey answers scored by a promoter model; the answers it was not trained on are flagged."""
     return models.nps_promoter_model(
         _raw(spark, raw_dir, "nps_response", "sales_order", "sales_order_item", "payment", "shipment")
     )

@@ -162,33 +162,35 @@ PROMOTER_FEATURES = ("orders", "log_spend", "refunds", "deliveries", "mean_trans
 
 
 def score_promoters(features: DataFrame, holdout: float = 0.2, seed: int = 13) -> DataFrame:
-    """Fit the promoter model on most answers and score the held-out ones.
+    """Fit the promoter model on most answers and score every answer.
 
     ``features`` holds ``nps_id``, ``customer_id``, ``label`` and the
     :data:`PROMOTER_FEATURES`.  Answers are split by a hash of their id, so
-    the split is the same under any partitioning.
+    the split is the same under any partitioning; ``held_out`` marks the
+    answers the model did not see, on which its accuracy is measured.
     """
     data = features.withColumn(
-        "holdout", (F.abs(F.xxhash64("nps_id", F.lit(seed))) % 1000) < F.lit(int(holdout * 1000))
+        "held_out", (F.abs(F.xxhash64("nps_id", F.lit(seed))) % 1000) < F.lit(int(holdout * 1000))
     )
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(PROMOTER_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0),
     ])
-    model = pipeline.fit(data.where(~F.col("holdout")))
-    scored = model.transform(data.where(F.col("holdout")))
-    return scored.select(
+    model = pipeline.fit(data.where(~F.col("held_out")))
+    return model.transform(data).select(
         "nps_id", "customer_id", F.col("label").cast("boolean").alias("promoter"),
         vector_to_array("probability")[1].alias("promoter_probability"),
         F.col("prediction").cast("boolean").alias("predicted_promoter"),
+        "held_out",
     )
 
 
 def nps_promoter_model(raw: RawCatalog, holdout: float = 0.2, seed: int = 13) -> DataFrame:
     """Predict whether a surveyed customer is a promoter (9-10) from what happened before the answer.
 
-    Returns the held-out answers with their label, the promoter probability
-    and the prediction of a logistic model trained on the other answers.
+    Every counted answer is returned with its label, the promoter
+    probability and the prediction of a logistic model trained on the
+    answers not marked ``held_out``.
     """
     return score_promoters(answer_features(raw), holdout, seed)

@@ -1,14 +1,17 @@
 """A keyed table maintained from ``foreachBatch``: one full version per micro-batch.
 
-Version ``N`` is written from version ``< N`` plus micro-batch ``N`` into its
-own folder, so replaying a micro-batch after a failure rewrites the same
-folder from the same inputs: the result is exactly-once without a
-transactional table format.  Readers take the newest complete version (one
-whose ``_SUCCESS`` marker exists).
+Version ``N`` is written from version ``< N`` plus micro-batch ``N``.  Every
+attempt writes a folder of its own (``v=<N>.<attempt>``), so replaying a
+micro-batch after a failure writes the same content again without touching
+earlier folders: the result is exactly-once without a transactional table
+format.  Readers take the newest complete version (one whose ``_SUCCESS``
+marker exists); complete attempts of one version hold the same rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from almacen.sources import fs
@@ -20,22 +23,19 @@ class VersionedTable:
     def __init__(self, root: str):
         self.root = root
 
-    def _versions(self, spark: SparkSession) -> list[int]:
+    def _versions(self, spark: SparkSession) -> list[tuple[int, str]]:
         out = []
         for name, is_dir in fs.list_dir(spark, self.root):
             if is_dir and name.startswith(_PREFIX) and fs.exists(spark, fs.join(self.root, name, "_SUCCESS")):
-                out.append(int(name[len(_PREFIX):]))
+                out.append((int(name[len(_PREFIX):].split(".")[0]), name))
         return sorted(out)
 
-    def _path(self, version: int) -> str:
-        return fs.join(self.root, f"{_PREFIX}{version:012d}")
-
     def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """The newest complete version (older than ``before`` when given), or None."""
-        versions = [v for v in self._versions(spark) if before is None or v < before]
+        versions = [(v, name) for v, name in self._versions(spark) if before is None or v < before]
         if not versions:
             return None
-        return spark.read.parquet(self._path(versions[-1]))
+        return spark.read.parquet(fs.join(self.root, versions[-1][1]))
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._path(version))
+        df.write.parquet(fs.join(self.root, f"{_PREFIX}{version:012d}.{uuid.uuid4().hex}"))

@@ -44,7 +44,8 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(raw):
 
 def test_promoter_model_scores_held_out_answers(raw):
     scored = models.nps_promoter_model(raw).cache()
-    assert scored.count() > 0
+    assert scored.count() == models.answer_features(raw).count()
+    assert 0 < scored.where("held_out").count() < scored.count()
     row = scored.agg(F.min("promoter_probability").alias("lo"), F.max("promoter_probability").alias("hi")).first()
     assert 0.0 <= row["lo"] <= row["hi"] <= 1.0
 
@@ -53,6 +54,6 @@ def test_promoter_model_learns_a_planted_rule(raw):
     # The label is made up for this test: promoters are exactly the answers
     # given after at least two earlier orders, so a working model must find it.
     features = models.answer_features(raw).withColumn("label", (F.col("orders") >= 2).cast("double"))
-    scored = models.score_promoters(features)
+    scored = models.score_promoters(features).where("held_out")
     accuracy = scored.agg(F.avg((F.col("promoter") == F.col("predicted_promoter")).cast("double"))).first()[0]
     assert accuracy >= 0.9
