@@ -1,11 +1,12 @@
 """Warehouse refreshes, exports and quarantine tables: the jobs that write.
 
-Every refresh builds its tables as lazy plans, runs the guards that need
-data (an empty line fact) before anything is written, then publishes all of
-its tables together (:func:`almacen.sources.writers.publish_tables`): each
-is written in full to a staging folder of the run and only then moved into
-place.  A failure part-way (a malformed order date raises inside the staged
-write) therefore leaves every previously published table untouched.
+Every refresh builds its tables as lazy plans and stages them
+(:class:`almacen.sources.writers.Publication`): each is written in full to a
+staging folder of the run, the guards that need data (an empty line fact)
+run on the staged files, and only then are all tables moved into place
+together.  A failure part-way (a malformed order date raises inside the
+staged write) therefore leaves every previously published table untouched.
+The wide table is built from the staged facts rather than recomputed.
 Surrogate keys are deterministic, so a rerun on the same inputs writes
 identical tables.
 
@@ -26,7 +27,7 @@ from almacen.plans import customers, dimensions, facts, quality, wide
 from almacen.sources import fs
 from almacen.sources.catalog import RawCatalog
 from almacen.sources.schemas import RAW_SCHEMAS
-from almacen.sources.writers import publish_table, publish_tables, read_table, warehouse_dir
+from almacen.sources.writers import Publication, publish_table, read_table, warehouse_dir
 
 DIMENSION_TABLES = ("dim_channel", "dim_customer", "dim_product", "dim_store", "dim_address", "dim_calendar")
 FACT_TABLES = ("fact_sales_order", "fact_sales_order_item", "fact_payment", "fact_shipment", "fact_nps_response")
@@ -78,36 +79,52 @@ def count_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _publish(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str | None) -> DataFrame:
-    if "fact_sales_order_item" in tables:
-        require_rows(tables["fact_sales_order_item"], "the order line fact")
-    paths = publish_tables(spark, tables, warehouse_dir(spark, out_dir))
-    return _row_counts(spark, paths)
+def _refresh(
+    spark: SparkSession, raw: RawCatalog, tables: Mapping[str, DataFrame], out_dir: str | None, with_wide: bool
+) -> DataFrame:
+    """Stage ``tables`` (and the wide table built from the staged facts), check, then publish."""
+    publication = Publication(spark, warehouse_dir(spark, out_dir))
+    for name, df in tables.items():
+        publication.stage(name, df)
+    staged = {name: spark.read.parquet(path) for name, path in publication.staged.items()}
+    if "fact_sales_order_item" in staged:
+        require_rows(staged["fact_sales_order_item"], "the order line fact")
+    if with_wide:
+        table = wide.wide_sales_table(
+            raw, header=staged.get("fact_sales_order"), lines=staged.get("fact_sales_order_item")
+        )
+        publication.stage(WIDE_TABLE, table)
+        if "fact_sales_order_item" not in staged:
+            require_rows(facts.fact_sales_order_item(raw), "the order line fact")
+    return _row_counts(spark, publication.commit())
 
 
 def refresh_dimensions(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the six dimension tables only."""
     raw = RawCatalog.from_folder(spark, raw_dir)
-    return _publish(spark, build_dimensions(raw), out_dir)
+    return _refresh(spark, raw, build_dimensions(raw), out_dir, with_wide=False)
 
 
 def refresh_facts(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the fact tables only (dimensions are not written)."""
     raw = RawCatalog.from_folder(spark, raw_dir)
-    return _publish(spark, build_facts(raw), out_dir)
+    return _refresh(spark, raw, build_facts(raw), out_dir, with_wide=False)
 
 
 def refresh_wide_table(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the wide sales table only."""
     raw = RawCatalog.from_folder(spark, raw_dir)
-    return _publish(spark, {WIDE_TABLE: wide.wide_sales_table(raw)}, out_dir)
+    return _refresh(spark, raw, {}, out_dir, with_wide=True)
 
 
 def refresh_warehouse(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite every dimension, fact and the wide sales table as one publication."""
+    """Rewrite every dimension, fact and the wide sales table as one publication.
+
+    The wide table is built from the order and line facts staged by the same
+    run, so the line cleaning and date parsing run once.
+    """
     raw = RawCatalog.from_folder(spark, raw_dir)
-    tables = {**build_dimensions(raw), **build_facts(raw), WIDE_TABLE: wide.wide_sales_table(raw)}
-    return _publish(spark, tables, out_dir)
+    return _refresh(spark, raw, {**build_dimensions(raw), **build_facts(raw)}, out_dir, with_wide=True)
 
 
 def export_wide_table_by_month(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:

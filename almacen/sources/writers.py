@@ -67,6 +67,42 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.parquet(path)
 
 
+class Publication:
+    """Tables staged under one run folder and published together.
+
+    :meth:`stage` writes a table in full under ``root/_runs/<run>/staged``;
+    staged tables can be read back to build further tables of the same run.
+    :meth:`commit` moves each staged table to ``root/<name>``, first moving
+    any previous version aside into the run folder.  Nothing under ``root``
+    changes before :meth:`commit`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.run_dir = fs.join(root, RUNS_FOLDER, uuid.uuid4().hex)
+        self.staged: dict[str, str] = {}
+
+    def stage(self, name: str, df: DataFrame, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
+        path = fs.join(self.run_dir, "staged", name)
+        write_table(df, path, fmt, partition_by)
+        self.staged[name] = path
+        return path
+
+    def commit(self) -> dict[str, str]:
+        final = {}
+        for name, path in self.staged.items():
+            target = fs.join(self.root, name)
+            if fs.exists(self.spark, target):
+                fs.mkdirs(self.spark, fs.join(self.run_dir, "replaced"))
+                if not fs.rename(self.spark, target, fs.join(self.run_dir, "replaced", name)):
+                    raise RuntimeError(f"could not move the previous '{name}' aside")
+            if not fs.rename(self.spark, path, target):
+                raise RuntimeError(f"could not publish '{name}'")
+            final[name] = target
+        return final
+
+
 def publish_tables(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -79,24 +115,10 @@ def publish_tables(
     Returns the final path of each table.  Nothing in ``root`` changes until
     every staged write has succeeded.
     """
-    run = uuid.uuid4().hex
-    run_dir = fs.join(root, RUNS_FOLDER, run)
-    staged = {}
+    publication = Publication(spark, root)
     for name, df in tables.items():
-        path = fs.join(run_dir, "staged", name)
-        write_table(df, path, fmt, (partition_by or {}).get(name))
-        staged[name] = path
-    final = {}
-    for name, path in staged.items():
-        target = fs.join(root, name)
-        if fs.exists(spark, target):
-            fs.mkdirs(spark, fs.join(run_dir, "replaced"))
-            if not fs.rename(spark, target, fs.join(run_dir, "replaced", name)):
-                raise RuntimeError(f"could not move the previous '{name}' aside")
-        if not fs.rename(spark, path, target):
-            raise RuntimeError(f"could not publish '{name}'")
-        final[name] = target
-    return final
+        publication.stage(name, df, fmt, (partition_by or {}).get(name))
+    return publication.commit()
 
 
 def publish_table(spark: SparkSession, df: DataFrame, root: str, name: str, fmt: str = "parquet",
