@@ -498,3 +498,8 @@ def build_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
 def order_fulfilment_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Days from order to first shipment and delivery per channel and order month."""
     return operations.order_fulfilment_lag(_raw(spark, raw_dir, "sales_order", "shipment"))
+
+
+def customer_lifetime_value(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Twelve-month value and repeat share of each first-purchase cohort (ARS)."""
+    return customers.customer_lifetime_value(_raw(spark, raw_dir, "sales_order", "sales_order_item"))

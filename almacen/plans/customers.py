@@ -122,6 +122,50 @@ SELECT cohort_month, CAST(month_offset AS INTEGER) AS month_offset, cohort_size,
 FROM o JOIN s USING (cohort_month) GROUP BY cohort_month, month_offset, cohort_size"""
 
 
+def customer_lifetime_value(raw: RawCatalog, months: int = 12, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """Twelve-month value of each first-purchase cohort.
+
+    Over valid, dated orders in one currency: a customer's cohort is the
+    month of their first such order; their window is that month and the
+    ``months - 1`` after it.  Per cohort: ``cohort_size``; ``avg_value``,
+    the mean valid sales per member inside the window; ``avg_orders``; and
+    ``repeat_share``, the share of members with two or more orders in it.
+    All steps are aggregations per customer and per cohort.
+    """
+    lines = valid_lines(raw["sales_order"], raw["sales_order_item"], currency).where(
+        F.col("order_at").isNotNull() & F.col("customer_id").isNotNull()
+    )
+    per_order = lines.groupBy("customer_id", "order_id").agg(
+        F.sum("line_total").alias("s"), F.min("year_month").alias("ym")
+    )
+    first = per_order.groupBy("customer_id").agg(F.min("ym").alias("cohort_month"))
+    offset = _month_index(F.col("ym")) - _month_index(F.col("cohort_month"))
+    windowed = per_order.join(first, "customer_id").where(offset < months)
+    per_customer = windowed.groupBy("customer_id", "cohort_month").agg(
+        F.coalesce(F.sum("s"), F.lit(0)).alias("value"), F.count(F.lit(1)).alias("orders")
+    )
+    return per_customer.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("cohort_size"),
+        F.avg(F.col("value").cast("double")).alias("avg_value"),
+        F.avg(F.col("orders").cast("double")).alias("avg_orders"),
+        F.avg((F.col("orders") >= 2).cast("double")).alias("repeat_share"),
+    )
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH {VALID_LINES_SQL},
+o AS (SELECT customer_id, order_id, SUM(line_total) AS s, MIN(year_month) AS ym FROM valid_lines
+      WHERE currency_code = 'ARS' AND order_at IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT customer_id, MIN(ym) AS cohort_month FROM o GROUP BY customer_id),
+w AS (SELECT o.customer_id, f.cohort_month, o.s FROM o JOIN f USING (customer_id)
+      WHERE CAST(substr(o.ym, 1, 4) AS INTEGER) * 12 + CAST(substr(o.ym, 6, 2) AS INTEGER)
+          - CAST(substr(f.cohort_month, 1, 4) AS INTEGER) * 12 - CAST(substr(f.cohort_month, 6, 2) AS INTEGER) < 12),
+c AS (SELECT customer_id, cohort_month, COALESCE(SUM(s), 0) AS value, COUNT(*) AS orders FROM w GROUP BY 1, 2)
+SELECT cohort_month, COUNT(*) AS cohort_size, AVG(CAST(value AS DOUBLE)) AS avg_value,
+       AVG(CAST(orders AS DOUBLE)) AS avg_orders, AVG(CAST(orders >= 2 AS DOUBLE)) AS repeat_share
+FROM c GROUP BY cohort_month"""
+
+
 def customer_order_gaps(raw: RawCatalog) -> DataFrame:
     """Mean, median and longest gap in days between consecutive valid orders of repeat customers.
 
