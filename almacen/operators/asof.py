@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almacen.session import checkpoint_lineage
+
 _PART = "__asof_part"
 
 
@@ -40,7 +42,11 @@ def running_in_group(
     # assigns every row to the same range; identical rows are interchangeable.
     salted = df.withColumn("__salt", F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
     full_order = [*order, F.col("__salt").asc()]
-    ranged = salted.repartitionByRange(n, F.col(group).asc(), *full_order).withColumn(_PART, F.spark_partition_id())
+    # Range ids are assigned once and checkpointed, so the branch that
+    # summarises each range and the branch that reads it agree on them.
+    ranged = checkpoint_lineage(
+        salted.repartitionByRange(n, F.col(group).asc(), *full_order).withColumn(_PART, F.spark_partition_id())
+    )
     running = Window.partitionBy(_PART, group).orderBy(*full_order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumns({
         **{f"__s_{c}": F.sum(c).over(running) for c in sums},

@@ -1,11 +1,17 @@
 """Dense surrogate keys and global running totals without a single-task window.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one
-task.  Both operators here instead range-partition the rows on the ordering
+task.  The operators here instead range-partition the rows on the ordering
 columns, work inside each range in parallel, and add the totals of all
 earlier ranges, which come from a table with one row per range (so its size
 is bounded by the number of ranges, never by the data, and it is safe to
 broadcast).
+
+The range ids are assigned once and the rows checkpointed to the shared
+checkpoint folder: the range boundaries come from a sample, and the branch
+that counts each range and the branch that numbers its rows must see the
+same assignment even when the input order is not deterministic or a task
+is recomputed after an executor is lost.
 """
 
 from __future__ import annotations
@@ -15,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almacen.session import checkpoint_lineage
+
 _PART = "__range_part"
 _POS = "__range_pos"
 
@@ -58,7 +66,7 @@ def dense_key(
     # keys they receive do not depend on it.
     salted = df.withColumn("__salt", F.monotonically_increasing_id())
     orders = sort_orders([*order_cols, "__salt"])
-    ranged = (
+    ranged = checkpoint_lineage(
         salted.repartitionByRange(_range_count(df, buckets), *orders)
         .sortWithinPartitions(*orders)
         .withColumn(_PART, F.spark_partition_id())
@@ -93,7 +101,9 @@ def prefix_sum(
     With ``total``, that column receives the sum over all rows; it is taken
     from the per-range table, so it costs no extra pass.
     """
-    ranged = df.repartitionByRange(_range_count(df, buckets), *order).withColumn(_PART, F.spark_partition_id())
+    ranged = checkpoint_lineage(
+        df.repartitionByRange(_range_count(df, buckets), *order).withColumn(_PART, F.spark_partition_id())
+    )
     totals = ranged.groupBy(_PART).agg(F.sum(value).alias("__total"))
     offsets = totals.select(
         _PART,

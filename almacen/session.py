@@ -51,15 +51,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def checkpoint_lineage(df):
-    """Materialise ``df`` in the session's shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
-    Used by iterative jobs so that each round's plan stays short.  Without a
-    configured checkpoint folder the DataFrame is returned unchanged.
+    Used where several branches of a plan must see exactly the same rows
+    (range ids assigned once) and by iterative jobs so each round's plan
+    stays short.  The folder is the session's ``spark.checkpoint.dir``; only
+    where the session names none, one under the warehouse folder is set.
     """
+    from almacen.sources.fs import join
+    from almacen.sources.writers import warehouse_dir
+
     spark = df.sparkSession
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        return df
     if not spark.sparkContext.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None) or join(warehouse_dir(spark), "_checkpoints")
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
