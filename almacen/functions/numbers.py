@@ -25,10 +25,6 @@ def strip_outer_space(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITE_SPACE))
 
 
-def is_plain_decimal(text: Column) -> Column:
-    """True when trimmed text is a plain decimal number; null for null text."""
-    return strip_outer_space(text).rlike(PLAIN_DECIMAL)
-
 
 def parse_decimal(col: Column, precision: int, scale: int, source_type: DataType | None = None) -> Column:
     """Parse text as ``decimal(precision, scale)``, rounding half up.

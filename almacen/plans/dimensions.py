@@ -47,10 +47,6 @@ ADDRESS_COLUMNS = (
     "address_sk", "address_bk", "line1", "line2", "city", "province_id", "province_code",
     "province_name", "postal_code", "country_code", "created_at",
 )
-CALENDAR_COLUMNS = (
-    "date_sk", "date", "day", "month", "year", "month_name", "quarter", "week_number",
-    "is_weekend", "year_month", "month_date",
-)
 
 
 def _keyed(df: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:

@@ -34,10 +34,8 @@ LINE_COLUMNS = (
     "discount_amount",
     "line_total",
 )
-LINE_KEYS = ("order_item_id", "order_id", "product_id")
 VALID_STATUSES = ("PAID", "FULFILLED")
 
-QUANTITY = DecimalType(12, 3)
 MONEY = DecimalType(18, 2)
 
 

@@ -29,8 +29,6 @@ from almacen.sources.catalog import RawCatalog
 from almacen.sources.schemas import RAW_SCHEMAS
 from almacen.sources.writers import Publication, publish_table, read_table, warehouse_dir
 
-DIMENSION_TABLES = ("dim_channel", "dim_customer", "dim_product", "dim_store", "dim_address", "dim_calendar")
-FACT_TABLES = ("fact_sales_order", "fact_sales_order_item", "fact_payment", "fact_shipment", "fact_nps_response")
 WIDE_TABLE = "wide_sales_table"
 
 

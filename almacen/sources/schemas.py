@@ -98,9 +98,3 @@ RAW_TABLES: tuple[str, ...] = (
     "shipment",
     "nps_response",
 )
-
-OPTIONAL_TABLES: tuple[str, ...] = ("web_session",)
-
-# Each table's business key is its first declared column.
-def key_column(table: str) -> str:
-    return RAW_SCHEMAS[table].fieldNames()[0]

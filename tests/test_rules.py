@@ -119,3 +119,53 @@ def test_repeated_rows_count_once_and_orphan_lines_stay_in_wide_table(spark):
     orphan = table.where(F.col("order_id") == 99).first()
     assert orphan["ventas_validas_line"] == Decimal("0.00") and orphan["is_weekend"] is False
     assert table.count() == 3
+
+
+def test_column_operators(spark):
+    from almacen.operators import columns as C
+
+    # Made-up rows for this test.
+    df = spark.createDataFrame([(1, "a", None), (None, "b", 2)], "id bigint, OrderDate string, x int")
+    assert C.resolve_column_alias(df, ["order_date", "orderdate", "date"]) == "OrderDate"
+    assert C.drop_columns(df, ["x", "absent"]).columns == ["id", "OrderDate"]
+    assert C.rename_keys(df, {"id": "id_bk", "absent": "y"}).columns == ["id_bk", "OrderDate", "x"]
+    assert C.drop_null_keys(df, ["id"]).count() == 1
+    assert C.project_tolerant(df, ["x", "absent", "id"]).columns == ["x", "id"]
+    with pytest.raises(ValueError):
+        C.project_strict(df, ["id", "absent"])
+    with_defaults = C.default_columns(df, {"comment": (None, "string"), "x": (0, "int")})
+    assert with_defaults.columns == ["id", "OrderDate", "x", "comment"]
+    with pytest.raises(ValueError, match="absent"):
+        C.require_columns(df, "t", ["id", "absent"])
+
+
+def test_join_operators(spark):
+    from almacen.operators import joins as J
+
+    # Made-up rows for this test.
+    left = spark.createDataFrame([(1, 10, 20, "x"), (None, 11, None, "y")], "k bigint, a bigint, b bigint, status string")
+    right = spark.createDataFrame([(1, "one", "R"), (None, "null", "S")], "k bigint, name string, status string")
+    plain = {r["a"]: r["name"] for r in J.join_guarded(left, right, "k").collect()}
+    assert plain == {10: "one", 11: None}
+    safe = {r["a"]: r["name"] for r in J.join_guarded(left, right, "k", null_safe=True).collect()}
+    assert safe == {10: "one", 11: "null"}
+    assert "status_r" in J.join_guarded(left, right, "k").columns
+    assert J.join_guarded(left, None, "k") is left
+    assert J.join_guarded(left, right.drop("k"), "k") is left
+    addr = spark.createDataFrame([(10, "c1"), (20, "c2")], "address_id bigint, city string")
+    roles = {
+        "a": {"address_id": "a", "city": "a_city"},
+        "b": {"address_id": "b", "city": "b_city"},
+    }
+    out = {r["a"]: (r["a_city"], r["b_city"]) for r in J.join_role_playing(left, addr, roles).collect()}
+    assert out == {10: ("c1", "c2"), 11: (None, None)}
+    renamed = J.join_lookup_renamed(left, addr, "a", "address_id")
+    assert {r["a"]: r["city"] for r in renamed.collect()} == {10: "c1", 11: None}
+
+
+def test_date_from_parts(spark):
+    from almacen.functions.timestamps import date_from_parts
+
+    df = spark.createDataFrame([(2024, 2, 29), (2023, 2, 29), (None, 1, 1)], "y int, m int, d int")
+    got = [r[0] for r in df.select(date_from_parts(F.col("y"), F.col("m"), F.col("d"))).collect()]
+    assert got == [dt.date(2024, 2, 29), None, None]
