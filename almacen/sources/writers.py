@@ -83,6 +83,12 @@ class Publication:
         self.run_dir = fs.join(root, RUNS_FOLDER, uuid.uuid4().hex)
         self.staged: dict[str, str] = {}
 
+    def scratch(self, name: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate table of this run (never published) and read it back."""
+        path = fs.join(self.run_dir, "scratch", name)
+        write_table(df, path)
+        return self.spark.read.parquet(path)
+
     def stage(self, name: str, df: DataFrame, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
         path = fs.join(self.run_dir, "staged", name)
         write_table(df, path, fmt, partition_by)
