@@ -12,10 +12,17 @@ from almacen.operators.columns import (
     resolve_column_alias,
     status_in_set,
 )
-from almacen.operators.joins import join_guarded, join_lookup, join_lookup_renamed, join_role_playing
+from almacen.operators.joins import (
+    backfill_column,
+    join_guarded,
+    join_lookup,
+    join_lookup_renamed,
+    join_role_playing,
+)
 from almacen.operators.keys import count_before, dense_key, prefix_sum
 
 __all__ = [
+    "backfill_column",
     "count_before",
     "default_columns",
     "dense_key",

@@ -169,3 +169,26 @@ def test_date_from_parts(spark):
     df = spark.createDataFrame([(2024, 2, 29), (2023, 2, 29), (None, 1, 1)], "y int, m int, d int")
     got = [r[0] for r in df.select(date_from_parts(F.col("y"), F.col("m"), F.col("d"))).collect()]
     assert got == [dt.date(2024, 2, 29), None, None]
+
+
+def test_guarded_join_skips_empty_lookups_on_request(spark):
+    from almacen.operators.joins import join_guarded
+
+    left = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    empty = spark.createDataFrame([], "k bigint, name string")
+    assert join_guarded(left, empty, "k").columns == ["k", "v", "name"]
+    assert join_guarded(left, empty, "k", skip_empty=True).columns == ["k", "v"]
+
+
+def test_backfill_column_from_an_aliased_source(spark):
+    from almacen.operators.joins import backfill_column
+
+    # Made-up rows for this test: the table's dates are all missing; the source calls them OrderDate.
+    table = spark.createDataFrame([(1, None), (2, None), (3, None)], "order_id bigint, order_date string")
+    source = spark.createDataFrame([(1, "2024-01-01"), (1, "2024-01-01"), (2, "2024-02-02")],
+                                   "order_id bigint, OrderDate string")
+    got = {r["order_id"]: r["order_date"] for r in
+           backfill_column(table, source, "order_id", "order_date", ["order_date", "orderdate", "date"]).collect()}
+    assert got == {1: "2024-01-01", 2: "2024-02-02", 3: None}
+    full = spark.createDataFrame([(1, "2020-01-01")], "order_id bigint, order_date string")
+    assert backfill_column(full, source, "order_id", "order_date", ["orderdate"]) is full
