@@ -127,9 +127,10 @@ def customer_lifetime_value(raw: RawCatalog, months: int = 12, currency: str = D
 
     Over valid, dated orders in one currency: a customer's cohort is the
     month of their first such order; their window is that month and the
-    ``months - 1`` after it.  Per cohort: ``cohort_size``; ``avg_value``,
-    the mean valid sales per member inside the window; ``avg_orders``; and
-    ``repeat_share``, the share of members with two or more orders in it.
+    ``months - 1`` after it.  Per cohort: ``cohort_size``; ``total_value``,
+    the members' valid sales inside the window, and ``avg_value`` per
+    member; ``avg_orders``; and ``repeat_share``, the share of members with
+    two or more orders in it.
     All steps are aggregations per customer and per cohort.
     """
     lines = valid_lines(raw["sales_order"], raw["sales_order_item"], currency).where(
@@ -144,11 +145,21 @@ def customer_lifetime_value(raw: RawCatalog, months: int = 12, currency: str = D
     per_customer = windowed.groupBy("customer_id", "cohort_month").agg(
         F.coalesce(F.sum("s"), F.lit(0)).alias("value"), F.count(F.lit(1)).alias("orders")
     )
-    return per_customer.groupBy("cohort_month").agg(
+    cohorts = per_customer.groupBy("cohort_month").agg(
         F.count(F.lit(1)).alias("cohort_size"),
-        F.avg(F.col("value").cast("double")).alias("avg_value"),
-        F.avg(F.col("orders").cast("double")).alias("avg_orders"),
-        F.avg((F.col("orders") >= 2).cast("double")).alias("repeat_share"),
+        F.sum("value").cast("decimal(38,2)").alias("total_value"),
+        F.sum("orders").alias("orders"),
+        F.count_if(F.col("orders") >= 2).alias("repeaters"),
+    )
+    # Sums are exact; each ratio is one division, so it does not depend on summation order.
+    size = F.col("cohort_size").cast("double")
+    return cohorts.select(
+        "cohort_month",
+        "cohort_size",
+        "total_value",
+        (F.col("total_value").cast("double") / size).alias("avg_value"),
+        (F.col("orders").cast("double") / size).alias("avg_orders"),
+        (F.col("repeaters").cast("double") / size).alias("repeat_share"),
     )
 
 
@@ -161,8 +172,10 @@ w AS (SELECT o.customer_id, f.cohort_month, o.s FROM o JOIN f USING (customer_id
       WHERE CAST(substr(o.ym, 1, 4) AS INTEGER) * 12 + CAST(substr(o.ym, 6, 2) AS INTEGER)
           - CAST(substr(f.cohort_month, 1, 4) AS INTEGER) * 12 - CAST(substr(f.cohort_month, 6, 2) AS INTEGER) < 12),
 c AS (SELECT customer_id, cohort_month, COALESCE(SUM(s), 0) AS value, COUNT(*) AS orders FROM w GROUP BY 1, 2)
-SELECT cohort_month, COUNT(*) AS cohort_size, AVG(CAST(value AS DOUBLE)) AS avg_value,
-       AVG(CAST(orders AS DOUBLE)) AS avg_orders, AVG(CAST(orders >= 2 AS DOUBLE)) AS repeat_share
+SELECT cohort_month, COUNT(*) AS cohort_size, CAST(SUM(value) AS DECIMAL(38,2)) AS total_value,
+       CAST(CAST(SUM(value) AS DECIMAL(38,2)) AS DOUBLE) / COUNT(*) AS avg_value,
+       CAST(SUM(orders) AS DOUBLE) / COUNT(*) AS avg_orders,
+       CAST(COUNT(*) FILTER (WHERE orders >= 2) AS DOUBLE) / COUNT(*) AS repeat_share
 FROM c GROUP BY cohort_month"""
 
 

@@ -43,7 +43,7 @@ def kpi_sales_monthly(raw: RawCatalog) -> DataFrame:
         "currency_code",
         "valid_sales",
         "valid_orders",
-        F.try_divide(F.col("valid_sales"), F.col("valid_orders")).cast("double").alias("avg_order_value"),
+        F.try_divide(F.col("valid_sales").cast("double"), F.col("valid_orders")).alias("avg_order_value"),
     )
 
 
