@@ -164,3 +164,56 @@ def position_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Colum
         same = cond if same is None else same & cond
     joined = running.join(starts, same)
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("__global") - F.col("__start")).alias(out))
+
+
+def count_before_many(
+    df: DataFrame, specs: Sequence[tuple[str, str, bool]], *, total: str | None = None
+) -> DataFrame:
+    """:func:`count_before` for several columns in one range-partitioned pass.
+
+    ``specs`` lists ``(value column, output column, descending)``; each
+    output counts the rows with a strictly smaller (or, descending, larger)
+    non-null value of its column, and a null value gets 0.  The value
+    histograms of all columns are stacked into one table keyed by (column
+    number, value), so a single running count serves every column, and each
+    column's count starts where the previous column's rows end.  Values must
+    fit ``decimal(38,2)``.  With ``total``, that column receives the number
+    of rows.
+    """
+    key_type = "decimal(38,2)"
+
+    def key(value: str, descending: bool) -> Column:
+        k = F.col(value).cast(key_type)
+        return -k if descending else k
+
+    hists = [
+        df.groupBy(key(value, desc).alias("__key")).agg(F.count(F.lit(1)).alias("__n")).withColumn("__m", F.lit(i))
+        for i, (value, _, desc) in enumerate(specs)
+    ]
+    stacked = hists[0]
+    for h in hists[1:]:
+        stacked = stacked.unionByName(h)
+    running = prefix_sum(stacked, [F.col("__m").asc(), F.col("__key").asc_nulls_last()], "__n", "__before")
+    sizes = stacked.groupBy("__m").agg(F.sum("__n").alias("__rows"))
+    # One row per column in ``specs``: a tiny window, broadcast below.
+    starts = sizes.select(
+        "__m",
+        "__rows",
+        F.coalesce(
+            F.sum("__rows").over(Window.orderBy("__m").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__start"),
+    )
+    counts = running.join(F.broadcast(starts), "__m").select(
+        "__m", "__key", (F.col("__before") - F.col("__start")).alias("__c"), "__rows"
+    )
+    out = df
+    for i, (value, name, desc) in enumerate(specs):
+        part = counts.where(F.col("__m") == i).select(
+            F.col("__key").alias(f"__k{i}"), F.col("__c").alias(name), F.col("__rows").alias(f"__r{i}")
+        )
+        out = out.join(part, key(value, desc).eqNullSafe(F.col(f"__k{i}")), "left").drop(f"__k{i}")
+        out = out.withColumn(name, F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col(name)).cast("bigint"))
+    cols = [*[F.col(f"`{c}`") for c in df.columns], *[F.col(name) for _, name, _ in specs]]
+    if total:
+        cols.append(F.col("__r0").cast("bigint").alias(total))
+    return out.select(*cols)

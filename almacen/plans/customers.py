@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from almacen.functions.numbers import strip_outer_space
 from almacen.functions.text import email_key, phone_key, well_formed_email
-from almacen.operators.keys import count_before
+from almacen.operators.keys import count_before_many
 from almacen.plans.dimensions import order_date_bounds
 from almacen.plans.orders import VALID_LINES_SQL, sql_timestamp, valid_lines
 from almacen.session import checkpoint_lineage
@@ -27,8 +27,9 @@ def customer_rfm_segments(raw: RawCatalog, currency: str = DEFAULT_CURRENCY) ->
 
     A score is ``1 + floor(5c / n)`` where ``c`` counts customers with a
     strictly smaller frequency or monetary value (strictly larger recency)
-    among ``n`` customers; ``c`` comes from :func:`count_before`, which ranks
-    distinct values range by range instead of in one task.  ``as_of`` is the
+    among ``n`` customers; ``c`` comes from :func:`count_before_many`, which
+    ranks the distinct values of all three columns in one range-partitioned
+    pass instead of in one task.  ``as_of`` is the
     day after the latest parsed order day of all headers.
     """
     orders = raw["sales_order"]
@@ -46,9 +47,9 @@ def customer_rfm_segments(raw: RawCatalog, currency: str = DEFAULT_CURRENCY) ->
     latest = order_date_bounds(orders).first()["last_order_at"]
     as_of = F.date_add(F.lit(latest.date()), 1) if latest is not None else F.lit(None).cast("date")
     base = per_customer.withColumn("recency_days", F.datediff(as_of, F.col("last_day")).cast("int"))
-    scored = count_before(base, "frequency", "c_f", total="n")
-    scored = count_before(scored, "monetary", "c_m")
-    scored = count_before(scored, "recency_days", "c_r", descending=True)
+    scored = count_before_many(
+        base, [("frequency", "c_f", False), ("monetary", "c_m", False), ("recency_days", "c_r", True)], total="n"
+    )
 
     def score(c: str) -> F.Column:
         return (F.floor(F.col(c) * 5 / F.col("n")) + 1).cast("int")

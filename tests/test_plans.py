@@ -84,3 +84,20 @@ def test_running_sums_across_ranges(spark):
     got = {(r["g"], r["t"]): r["x_so_far"]
            for r in running_in_group(df, "g", [F.col("t").asc()], sums=["x"], buckets=5).collect()}
     assert all(got[(1, t)] == t * (t + 1) / 2 for t in range(1, 300)) and got[(2, 1)] == 5.0
+
+
+def test_count_before_many_matches_brute_force(spark):
+    from decimal import Decimal
+
+    from almacen.operators.keys import count_before_many
+
+    # Made-up rows for this test, with ties and nulls.
+    rows = [(i, i % 5, Decimal(i % 7) if i % 11 else None, (i * 3) % 4) for i in range(60)]
+    df = spark.createDataFrame(rows, "id bigint, a bigint, b decimal(10,2), c int")
+    got = {r["id"]: (r["ca"], r["cb"], r["cc"], r["n"]) for r in count_before_many(
+        df, [("a", "ca", False), ("b", "cb", False), ("c", "cc", True)], total="n").collect()}
+    for i, a, b, c in rows:
+        want_a = sum(1 for r in rows if r[1] < a)
+        want_b = 0 if b is None else sum(1 for r in rows if r[2] is not None and r[2] < b)
+        want_c = sum(1 for r in rows if r[3] > c)
+        assert got[i] == (want_a, want_b, want_c, len(rows))
