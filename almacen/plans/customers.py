@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from almacen.functions.numbers import strip_outer_space
 from almacen.functions.text import email_key, phone_key, well_formed_email
+from almacen.operators.components import connected_components
 from almacen.operators.keys import count_before_many
 from almacen.plans.dimensions import order_date_bounds
 from almacen.plans.orders import VALID_LINES_SQL, sql_timestamp, valid_lines
-from almacen.session import checkpoint_lineage
 from almacen.sources.catalog import RawCatalog
 
 DEFAULT_CURRENCY = "ARS"
@@ -286,15 +286,13 @@ SELECT customer_id, rows, versions,
 FROM g JOIN r USING (customer_id)"""
 
 
-def customer_identity_components(raw: RawCatalog, max_iterations: int = 10_000) -> DataFrame:
+def customer_identity_components(raw: RawCatalog) -> DataFrame:
     """Group customer ids linked, directly or through others, by a shared email or phone.
 
-    The links form a bipartite graph of customers and contact keys.  Labels
-    (the smallest customer id reachable) propagate customer -> key -> customer
-    with two aggregations per round until no label changes; a key shared by
-    many customers is one row after partial aggregation, so no pairs of
-    customers are ever built.  Labels are checkpointed to the session's
-    checkpoint folder every few rounds.
+    Every customer is linked to the smallest customer id that holds the same
+    contact key, so a key shared by many customers gives one link each and no
+    pairs of customers are ever built.  The components of these links are the
+    identities.
     """
     shopper = raw["shopper"].where(F.col("customer_id").isNotNull())
     em = email_key(F.col("email"))
@@ -302,25 +300,17 @@ def customer_identity_components(raw: RawCatalog, max_iterations: int = 10_000)
     email_edges = shopper.select("customer_id", F.concat(F.lit("e:"), F.when(one_at, em)).alias("key"))
     phone_edges = shopper.select("customer_id", F.concat(F.lit("p:"), phone_key(F.col("phone"))).alias("key"))
     edges = email_edges.unionByName(phone_edges).where(F.col("key").isNotNull()).distinct()
-    edges = checkpoint_lineage(edges)
-    labels = shopper.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    for i in range(max_iterations):
-        key_label = edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = edges.join(key_label, "key").groupBy("customer_id").agg(F.min("key_label").alias("proposed"))
-        updated = labels.join(proposed, "customer_id", "left").select(
-            "customer_id", F.least("label", F.coalesce("proposed", "label")).alias("label")
-        )
-        updated = checkpoint_lineage(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "customer_id").where(
-            F.col("label") < F.col("old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("component_id"), "component_size"
+    holders = edges.groupBy("key").agg(F.min("customer_id").alias("first_holder"))
+    links = edges.join(holders, "key").select("customer_id", "first_holder")
+    found = connected_components(links, "customer_id", "first_holder")
+    labels = (
+        shopper.select("customer_id")
+        .distinct()
+        .join(found, F.col("customer_id") == F.col("node"), "left")
+        .select("customer_id", F.coalesce("component", "customer_id").alias("component_id"))
     )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("customer_id", "component_id", "component_size")
 
 
 def email_problem_rows(shopper: DataFrame) -> DataFrame:

@@ -36,20 +36,46 @@ def local_session(app: str = "almacen", cores: int | str = "*", shuffle_partitio
     return spark
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for data between stages, which every machine of the cluster must see.
+
+    It is the session's ``spark.checkpoint.dir``; only where the session
+    names none, one under the warehouse folder is used.
+    """
+    from almacen.sources.fs import join
+    from almacen.sources.writers import warehouse_dir
+
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or join(warehouse_dir(spark), "_checkpoints")
+    )
+
 
 def checkpoint_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` in the shared folder and cut its lineage.
 
     Used where several branches of a plan must see exactly the same rows
     (range ids assigned once) and by iterative jobs so each round's plan
-    stays short.  The folder is the session's ``spark.checkpoint.dir``; only
-    where the session names none, one under the warehouse folder is set.
+    stays short.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """Write ``df`` as Parquet to a new folder in the shared folder and read it again.
+
+    Like a checkpoint it cuts the lineage and survives lost executors, and
+    later reads can skip columns.
     """
+    import uuid
+
     from almacen.sources.fs import join
-    from almacen.sources.writers import warehouse_dir
 
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None) or join(warehouse_dir(spark), "_checkpoints")
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = join(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
