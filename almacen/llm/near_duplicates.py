@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almacen.llm import text
+from almacen.llm.prefilter import keep_possible
 from almacen.operators.components import connected_components
 from almacen.session import stored
 
@@ -226,7 +227,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75, id_column: str = "d
     )
 
     needed = pairs.select(F.col("hub").alias("id")).union(pairs.select(F.col("member").alias("id"))).distinct()
-    sets = stored(columns.join(needed, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
+    possible = keep_possible(columns, needed, "id")
+    sets = stored(possible.join(needed, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
     sketches = distinct.select("id", "sketch")
     apart = F.expr("aggregate(zip_with(a.sketch, b.sketch, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
     likely = (

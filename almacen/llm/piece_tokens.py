@@ -208,7 +208,9 @@ def decode_pieces(
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = _encoder(model).processor
         for column in ids:
-            yield pa.array([processor.decode(row) if row else "" for row in column.to_pylist()], pa.string())
+            values, bounds = column.values.to_numpy(), column.offsets.to_pylist()
+            rows = [values[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)]
+            yield pa.array([processor.decode(row) if row else "" for row in rows], pa.string())
 
     run = F.arrow_udf(decode, "string").asNondeterministic()
     return encoded.withColumn(text_column, run(ids_column))

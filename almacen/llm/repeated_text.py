@@ -9,10 +9,10 @@ names at the position and h bytes further on.  Here a name is a 64-bit value
 made from that pair, so equal strings have equal names in every task, and
 Spark sorts the positions by name and drops those whose name is unique:
 
-1. At 32 bytes, only sampled positions are sorted.  Of the 69 starts of
-   32-byte strings inside a 100-byte string, the one with the least name is
+1. At 48 bytes, only sampled positions are sorted.  Of the 53 starts of
+   48-byte strings inside a 100-byte string, the one with the least name is
    its anchor, so equal strings have equal anchors and about one position in
-   35 is one.  An anchor whose name is unique has no repeated string.
+   27 is one.  An anchor whose name is unique has no repeated string.
 2. At 100 bytes, anchors of the same name are sorted by the names of all the
    strings they stand for.  Where these agree with an earlier anchor, the
    whole run is repeated.
@@ -34,10 +34,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almacen.llm import text
+from almacen.llm.prefilter import keep_possible
 from almacen.session import stored
 
 LENGTH = 100
-PHRASE = 32
+PHRASE = 48
 #: Longer texts are cut into pieces that overlap by one string, so memory stays bounded.
 PIECE_BYTES = 1 << 22
 
@@ -59,12 +60,12 @@ def _pair(names: np.ndarray, offset: int) -> np.ndarray:
 def _names(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Names of all strings of ``PHRASE`` and of ``length`` bytes; there must be one at least."""
     names, h, phrase = _CODES[data], 1, None
-    while 2 * h <= length:
-        if h == PHRASE:
-            phrase = names
-        names, h = _pair(names, h), 2 * h
-    phrase = names if phrase is None else phrase
-    return phrase, _pair(names, length - h) if h < length else names
+    while h < length:
+        if h <= PHRASE < 2 * h:
+            phrase = _pair(names, PHRASE - h) if h < PHRASE else names
+        step = min(h, length - h)
+        names, h = _pair(names, step), h + step
+    return phrase, names
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -204,12 +205,12 @@ def remove_repeated_text(
 
     ``kept`` holds the UTF-8 bytes that remain, ``n_bytes`` the length before
     and ``spans`` the bounds of the maximal removed runs.  ``length`` may be
-    33 to 159.  A null text counts as empty, a null id as smaller than any
+    49 to 175.  A null text counts as empty, a null id as smaller than any
     other.  Rows that repeat both id and text are one document and get the
     same result; of different texts under one id, any may count as earlier.
     """
     if not PHRASE < length < PHRASE + (1 << _RUN_BITS):
-        raise ValueError("length must be from 33 to 159")
+        raise ValueError("length must be from 49 to 175")
     key = F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)))
     hashed = F.xxhash64(text_column).bitwiseAND(0x7FFF)
     texts = documents.select(key.alias("id"), hashed.alias("hash"), F.col(text_column).alias("text"))
@@ -227,7 +228,7 @@ def remove_repeated_text(
         "repeated-runs",
     )
     parts = runs.filter("not repeated").groupBy("id").agg(F.collect_list("place").alias("runs"))
-    opened = texts.join(parts, "id").select("id", "hash", "text", "runs")
+    opened = keep_possible(texts, parts, "id").join(parts, "id").select("id", "hash", "text", "runs")
     singles = opened.mapInArrow(_opened(length), "name long, id long, place long")
     later = F.rank().over(Window.partitionBy("name").orderBy("id", "place")) > 1
     more = singles.withColumn("repeated", later).filter("repeated").select("id", "place")

@@ -55,14 +55,27 @@ class WordTokenizer:
         if whole != np.frombuffer(b"".join(self.encode([sample])), dtype=self.kind).tolist():
             raise ValueError("the tokenizer does not encode words one by one")
 
+    @staticmethod
+    def _parts(word: str) -> tuple[str, str]:
+        """The word in lower case and the full stops or commas after its last letter."""
+        stem = word.rstrip(".,")
+        if not stem or not stem[-1].lower().isalpha():  # İ ends in a combining dot when folded
+            stem = word
+        return stem.lower() if stem.isascii() else stem, word[len(stem) :]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as consecutive integers of ``kind``."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, dtype=self.kind).tobytes()
+        new = {word for words in split for word in words if word not in self.known}
+        # Stops after a letter are tokens of their own, and case is folded, so most new words reduce to known ones.
+        parts = {word: self._parts(word) for word in new}
+        missing = list({part for pair in parts.values() for part in pair if part not in self.known})
+        for part, found in zip(missing, self.tokenizer.encode_batch(missing, add_special_tokens=False), strict=True):
+            self.known[part] = np.array(found.ids, dtype=self.kind).tobytes()
+        for word, (stem, stops) in parts.items():
+            self.known[word] = self.known[stem] + self.known[stops]
         return [b"".join([self.known[word] for word in words]) for words in split]
 
 
