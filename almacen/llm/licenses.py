@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almacen.session import stored
+
 #: SPDX identifiers and the usual wording of their notices and opening lines.
 TEMPLATES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"),
@@ -117,7 +119,7 @@ def scan_licenses(
             yield pa.array([{"license": a if b >= similarity else None, "similarity": b} for a, b in found], kind)
 
     run = F.arrow_udf(match, "struct<license: string, similarity: double>").asNondeterministic()
-    own = texts.withColumn("own", run("text")).select("path", "own.license", "own.similarity")
+    own = stored(texts.withColumn("own", run("text")).select("path", "own.license", "own.similarity"), "notices")
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     stated = (
         own.filter(F.col("license").isNotNull() & F.regexp_extract("path", r"([^/]*)$", 1).rlike(license_files))
