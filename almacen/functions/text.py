@@ -15,13 +15,13 @@ from almacen.functions.numbers import strip_outer_space
 
 
 def _accent_table() -> tuple[str, str]:
-    """Accented Latin letters (U+00C0..U+024F) and their unaccented base letters.
+    """Accented Latin letters (U+00C0..U+024F and U+1E00..U+1EFF) and their unaccented base letters.
 
     Derived from Unicode canonical decomposition, so the table follows a rule
     rather than a hand-written list.
     """
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
@@ -39,13 +39,14 @@ def squeeze_spaces(col: Column) -> Column:
 
 
 def strip_accents(col: Column) -> Column:
-    """Replace accented Latin letters with their base letter."""
-    return F.translate(col, _ACCENTED, _UNACCENTED)
+    """Replace accented Latin letters with their base letter and drop combining marks."""
+    return F.regexp_replace(F.translate(col, _ACCENTED, _UNACCENTED), r"\p{M}+", "")
 
 
 def carrier_key(col: Column) -> Column:
-    """Canonical carrier key: squeezed, lower-cased, accents removed."""
-    return strip_accents(F.lower(squeeze_spaces(col)))
+    """Canonical carrier key: squeezed, lower-cased, accents removed; any Unicode space is white space."""
+    spaced = F.regexp_replace(col, r"[\s\p{Z}\x{85}]+", " ")
+    return strip_accents(F.lower(squeeze_spaces(spaced)))
 
 
 def email_key(col: Column) -> Column:

@@ -21,10 +21,10 @@ from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType,
 
 from almacen.functions.numbers import strip_outer_space
 
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:([ T])([0-9]{2}):([0-9]{2}):([0-5][0-9]))?$"
+TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:([ T])([0-9]{2}):([0-9]{2}):([0-5][0-9]))?\z"
 # The same layouts with optional fractional seconds (up to microseconds).
 TIMESTAMP_TEXT_FRACTION = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:([ T])([0-9]{2}):([0-9]{2}):([0-5][0-9](?:\.[0-9]{1,6})?))?$"
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:([ T])([0-9]{2}):([0-9]{2}):([0-5][0-9](?:\.[0-9]{1,6})?))?\z"
 )
 
 # Capitalised Spanish month names, January to December.
@@ -45,12 +45,12 @@ def parse_timestamp_text(col: Column, *, fraction: bool = False) -> Column:
     text = strip_outer_space(col.cast(StringType()))
 
     def part(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).cast("int")
+        return F.substring(text, pos, length).try_cast("int")
 
     has_time = F.length(text) > 10
     hour = F.when(has_time, part(12, 2)).otherwise(F.lit(0))
     minute = F.when(has_time, part(15, 2)).otherwise(F.lit(0))
-    second = F.when(has_time, F.substring(text, 18, 9).cast("decimal(16,6)")).otherwise(
+    second = F.when(has_time, F.substring(text, 18, 9).try_cast("decimal(16,6)")).otherwise(
         F.lit(0).cast("decimal(16,6)")
     )
     made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second)

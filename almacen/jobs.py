@@ -102,6 +102,12 @@ def dim_calendar(spark: SparkSession, raw_dir: str) -> DataFrame:
     return dimensions.dim_calendar(_raw(spark, raw_dir, "sales_order"))
 
 
+def dim_calendar_conformed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gap-free daily calendar over the days of all facts."""
+    tables = ("sales_order", "payment", "shipment", "web_session", "nps_response")
+    return dimensions.dim_calendar_conformed(_raw(spark, raw_dir, *tables))
+
+
 def dim_province(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Provinces with a dense key and their name."""
     return dimensions.dim_province(_raw(spark, raw_dir, "province"))
@@ -154,6 +160,11 @@ def fact_web_session(spark: SparkSession, raw_dir: str) -> DataFrame:
     return facts.fact_web_session(_raw(spark, raw_dir, "web_session")["web_session"])
 
 
+def fact_web_session_keyed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Web sessions with surrogate and date keys and an ended flag."""
+    return facts.fact_web_session_keyed(_raw(spark, raw_dir, "web_session", "shopper"))
+
+
 def fact_order_item_keyed(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Clean lines with a dense key and a gross amount."""
     return facts.fact_order_item_keyed(_raw(spark, raw_dir, "sales_order_item"))

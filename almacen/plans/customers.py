@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from almacen.functions.numbers import strip_outer_space
 from almacen.functions.text import email_key, phone_key, well_formed_email
+from almacen.functions.timestamps import timestamp_of
 from almacen.operators.components import connected_components
 from almacen.operators.keys import count_before_many
 from almacen.plans.dimensions import order_date_bounds
@@ -187,10 +188,11 @@ def customer_order_gaps(raw: RawCatalog) -> DataFrame:
     give ``k - 1`` zero gaps and the distinct days give the positive gaps, so
     the ordering window runs over at most one row per customer and day.
     """
-    lines = valid_lines(raw["sales_order"], raw["sales_order_item"]).where(
-        F.col("order_at").isNotNull() & F.col("customer_id").isNotNull()
-    )
-    order_day = lines.groupBy("order_id").agg(F.min("order_day").alias("day"))
+    headers = raw["sales_order"]
+    at = timestamp_of(F.col("order_date"), headers.schema["order_date"].dataType)
+    # The day comes from all headers of the order, also those without a customer or with another status.
+    order_day = headers.groupBy("order_id").agg(F.min(F.to_date(at)).alias("day")).where("day is not null")
+    lines = valid_lines(headers, raw["sales_order_item"]).where(F.col("customer_id").isNotNull())
     customer_orders = lines.select("order_id", "customer_id").distinct().join(order_day, "order_id")
     per_day = customer_orders.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("k"))
     prev = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
@@ -222,8 +224,9 @@ def customer_order_gaps(raw: RawCatalog) -> DataFrame:
 
 CUSTOMER_ORDER_GAPS_SQL = f"""
 WITH {VALID_LINES_SQL},
-od AS (SELECT order_id, MIN(order_day) AS day FROM valid_lines WHERE order_at IS NOT NULL GROUP BY order_id),
-co AS (SELECT DISTINCT v.order_id, v.customer_id FROM valid_lines v WHERE order_at IS NOT NULL AND customer_id IS NOT NULL),
+od AS (SELECT order_id, MIN(CAST({sql_timestamp('order_date')} AS DATE)) AS day FROM sales_order GROUP BY order_id),
+co AS (SELECT DISTINCT v.order_id, v.customer_id FROM valid_lines v JOIN od USING (order_id)
+       WHERE od.day IS NOT NULL AND customer_id IS NOT NULL),
 g AS (SELECT co.customer_id, od.day - LAG(od.day) OVER (PARTITION BY co.customer_id ORDER BY od.day) AS gap
       FROM co JOIN od USING (order_id))
 SELECT customer_id, COUNT(*) AS valid_orders, AVG(gap) AS mean_gap_days, MEDIAN(gap) AS median_gap_days,

@@ -202,6 +202,33 @@ def dim_calendar(raw: RawCatalog) -> DataFrame:
     return calendar_attributes(calendar_days(raw.get("sales_order"))).orderBy("date_sk")
 
 
+def dim_calendar_conformed(raw: RawCatalog) -> DataFrame:
+    """Gap-free calendar over the days of all facts, so that every date key has its day; 2021 without any."""
+    times = {
+        "sales_order": ("order_date",),
+        "payment": ("paid_at",),
+        "shipment": ("shipped_at", "delivered_at"),
+        "web_session": ("started_at", "ended_at"),
+        "nps_response": ("responded_at",),
+    }
+    bounds = None
+    for table, columns in times.items():
+        if table not in raw:
+            continue
+        rows = raw[table]
+        days = [F.to_date(timestamp_of(F.col(c), rows.schema[c].dataType)) for c in columns if c in rows.columns]
+        for day in days:
+            found = rows.agg(F.min(day).alias("s"), F.max(day).alias("e"))
+            bounds = found if bounds is None else bounds.union(found)
+    if bounds is None:
+        raise ValueError("a calendar needs one table with times at least")
+    first, last = FALLBACK_CALENDAR
+    span = bounds.agg(F.coalesce(F.min("s"), F.lit(first)).alias("s"), F.coalesce(F.max("e"), F.lit(last)).alias("e"))
+    days = span.select(F.explode(F.sequence("s", "e", F.expr("INTERVAL 1 DAY"))).alias("date"))
+    named = calendar_attributes(days).withColumn("dow", day_of_week(F.col("date")).cast("int"))
+    return named.select("date_sk", "date", "year", "quarter", "month", "month_name", "day", "dow", "is_weekend")
+
+
 def calendar_day_of_week(raw: RawCatalog) -> DataFrame:
     """The calendar days with ``dow`` from Monday 1 to Sunday 7."""
     days = calendar_days(raw.get("sales_order"))
@@ -287,3 +314,21 @@ FROM province"""
 DIM_CHANNEL_KEYED_SQL = f"""
 SELECT row_number() OVER (ORDER BY {_nf('code', 'channel_id', 'name')}) AS channel_sk, code AS channel_bk, channel_id, code, name
 FROM (SELECT DISTINCT channel_id, code, name FROM sales_channel)"""
+
+DIM_CALENDAR_CONFORMED_SQL = f"""
+WITH t AS (
+  SELECT CAST({sql_timestamp('order_date')} AS DATE) AS d FROM sales_order
+  UNION ALL SELECT CAST({sql_timestamp('responded_at')} AS DATE) FROM nps_response
+  UNION ALL SELECT CAST(paid_at AS DATE) FROM payment
+  UNION ALL SELECT CAST(shipped_at AS DATE) FROM shipment
+  UNION ALL SELECT CAST(delivered_at AS DATE) FROM shipment
+  UNION ALL SELECT CAST(started_at AS DATE) FROM web_session
+  UNION ALL SELECT CAST(ended_at AS DATE) FROM web_session),
+b AS (SELECT COALESCE(MIN(d), DATE '2021-01-01') AS s, COALESCE(MAX(d), DATE '2021-12-31') AS e FROM t),
+days AS (SELECT CAST(UNNEST(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS date FROM b)
+SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_sk, date, CAST(year(date) AS INTEGER) AS year,
+       CAST(quarter(date) AS INTEGER) AS quarter, CAST(month(date) AS INTEGER) AS month,
+       ['Enero', 'Febrero', 'Marzo', 'Abril', 'Mayo', 'Junio', 'Julio', 'Agosto', 'Septiembre', 'Octubre',
+        'Noviembre', 'Diciembre'][month(date)] AS month_name,
+       CAST(day(date) AS INTEGER) AS day, CAST(isodow(date) AS INTEGER) AS dow, isodow(date) >= 6 AS is_weekend
+FROM days"""

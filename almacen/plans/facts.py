@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almacen.functions.timestamps import date_key, timestamp_of
-from almacen.operators.columns import default_columns, project_strict, project_tolerant
+from almacen.operators.columns import default_columns, project_strict, project_tolerant, require_rows
 from almacen.operators.keys import dense_key
 from almacen.plans import dimensions
 from almacen.plans.orders import LINE_COLUMNS, order_line_fact, sql_decimal, sql_timestamp
@@ -28,17 +28,18 @@ WEB_SESSION_COLUMNS = ("session_id", "customer_id", "started_at", "ended_at", "s
 NPS_COLUMNS = ("nps_id", "customer_id", "channel_id", "score", "comment", "responded_at")
 
 
-def strict_order_timestamp(orders: DataFrame) -> F.Column:
-    """The parsed order date; a non-null date that does not parse fails the job.
+def with_order_timestamp(orders: DataFrame) -> DataFrame:
+    """``orders`` with the parsed date ``order_at``; a non-null date that does not parse fails the job.
 
-    The check is part of the expression (``raise_error``), so it costs no
-    extra pass over the data and fires in whichever job first reads it.
+    The check is a filter that no optimisation drops, so it costs no extra
+    pass and fires whichever columns the job reads.
     """
     types = {f.name: f.dataType for f in orders.schema.fields}
     raw = F.col("order_date")
     parsed = timestamp_of(raw, types.get("order_date"))
-    bad = raw.isNotNull() & parsed.isNull()
-    return F.when(bad, F.raise_error(F.concat(F.lit("malformed order_date: "), raw.cast("string")))).otherwise(parsed)
+    message = F.concat(F.lit("malformed order_date: "), raw.cast("string"))
+    sound = F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    return orders.where(sound).withColumn("order_at", parsed)
 
 
 def fact_sales_order(raw: RawCatalog, *, exact: bool = False) -> DataFrame:
@@ -48,8 +49,8 @@ def fact_sales_order(raw: RawCatalog, *, exact: bool = False) -> DataFrame:
     only orders placed exactly at midnight get a key, as a lookup of the
     full timestamp against calendar days would.
     """
-    orders = raw["sales_order"]
-    at = strict_order_timestamp(orders)
+    orders = with_order_timestamp(raw["sales_order"])
+    at = F.col("order_at")
     key = date_key(at)
     if exact:
         key = F.when(at == F.date_trunc("day", at), key)
@@ -57,8 +58,8 @@ def fact_sales_order(raw: RawCatalog, *, exact: bool = False) -> DataFrame:
 
 
 def fact_sales_order_item(raw: RawCatalog) -> DataFrame:
-    """Order lines with parsed measures, zero-filled discounts and imputed totals."""
-    return order_line_fact(raw.get("sales_order_item"))
+    """Order lines with parsed measures, zero-filled discounts and imputed totals; fails if none remains."""
+    return require_rows(order_line_fact(raw.get("sales_order_item")), "the order line fact")
 
 
 def fact_payment(raw: RawCatalog) -> DataFrame:
@@ -76,6 +77,19 @@ def fact_web_session(sessions: DataFrame) -> DataFrame:
     return project_tolerant(sessions, WEB_SESSION_COLUMNS)
 
 
+def fact_web_session_keyed(raw: RawCatalog) -> DataFrame:
+    """Web sessions with a customer surrogate key, start and end day keys and an ended flag."""
+    customers = _smallest_key(dimensions.dim_customer(raw), "customer_bk", "customer_sk", "customer_id")
+    return raw["web_session"].join(customers, "customer_id", "left").select(
+        F.col("session_id").alias("session_bk"),
+        F.col("customer_sk").cast("bigint"),
+        date_key(F.col("started_at")).alias("start_date_sk"),
+        date_key(F.col("ended_at")).alias("end_date_sk"),
+        "device",
+        F.col("ended_at").isNotNull().alias("is_ended"),
+    )
+
+
 def fact_nps_response(raw: RawCatalog) -> DataFrame:
     """Survey answers with a lenient parse of ``responded_at`` and a guaranteed comment."""
     nps = default_columns(raw["nps_response"], {"comment": (None, "string")})
@@ -197,6 +211,15 @@ FROM (SELECT order_item_id, order_id, product_id,
 
 FACT_SALES_ORDER_ITEM_SQL = _ALL_CLEAN_LINES_SQL
 
+FACT_WEB_SESSION_SQL = "SELECT session_id, customer_id, started_at, ended_at, source, device FROM web_session"
+
+FACT_WEB_SESSION_KEYED_SQL = f"""
+WITH c AS ({dimensions.DIM_CUSTOMER_SQL}),
+k AS (SELECT customer_bk, MIN(customer_sk) AS customer_sk FROM c GROUP BY customer_bk)
+SELECT session_id AS session_bk, customer_sk, {_sql_date_key('started_at')} AS start_date_sk,
+       {_sql_date_key('ended_at')} AS end_date_sk, device, ended_at IS NOT NULL AS is_ended
+FROM web_session LEFT JOIN k ON customer_id = customer_bk"""
+
 FACT_PAYMENT_SQL = "SELECT payment_id, order_id, method, status, amount, paid_at, transaction_ref FROM payment"
 
 FACT_SHIPMENT_SQL = (

@@ -72,19 +72,20 @@ def daily_channel_series(raw: RawCatalog, currency: str = "ARS") -> DataFrame:
     )
 
 
-def forecast_from_series(series: DataFrame, horizon: int = 28, weeks: int = 8) -> DataFrame:
-    """Seasonal forecast: each future day gets the mean of the same weekday over the last ``weeks`` weeks.
+def forecast_from_series(series: DataFrame, horizon: int = 28, half_life_weeks: float = 4.0) -> DataFrame:
+    """Seasonal forecast: each future day gets the weighted mean of the same weekday over the whole history.
 
-    The series is one row per channel and day, so every step here works on
-    a table whose size is channels times days.
+    A day's weight halves every ``half_life_weeks``, so recent weeks count
+    most.  The series is one row per channel and day, so every step here
+    works on a table whose size is channels times days.
     """
-    per_channel = Window.partitionBy("channel_id")
-    recent = series.withColumn("last", F.max("date").over(per_channel)).where(
-        F.col("date") > F.date_sub("last", 7 * weeks)
+    last = F.max("date").over(Window.partitionBy("channel_id"))
+    weighted = series.withColumn("w", F.pow(F.lit(0.5), F.datediff(last, "date") / (7 * half_life_weeks)))
+    mean = F.sum(F.col("w") * F.col("sales")) / F.sum("w")
+    square = F.sum(F.col("w") * F.col("sales") ** 2) / F.sum("w")
+    profile = weighted.groupBy(F.col("channel_id").alias("p_channel"), day_of_week(F.col("date")).alias("p_dow")).agg(
+        mean.alias("forecast_sales"), F.sqrt(F.greatest(F.lit(0.0), square - mean * mean)).alias("sd")
     )
-    profile = recent.groupBy(
-        F.col("channel_id").alias("p_channel"), day_of_week(F.col("date")).alias("p_dow")
-    ).agg(F.avg("sales").alias("forecast_sales"), F.stddev_samp("sales").alias("sd"))
     ends = series.groupBy("channel_id").agg(F.max("date").alias("last"))
     future = ends.select(
         "channel_id", F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("date")

@@ -71,9 +71,7 @@ def clean_lines(items: DataFrame) -> DataFrame:
 def order_line_fact(items: DataFrame | None) -> DataFrame:
     """The order line fact: every raw line cleaned, repeats kept.
 
-    Fails when the table or one of its seven columns is missing.  The
-    emptiness guard is applied by the refresh jobs, which run it once,
-    before anything is written.
+    Fails when the table or one of its seven columns is missing.
     """
     require_columns(items, "sales_order_item", LINE_COLUMNS)
     return clean_lines(items.select(*LINE_COLUMNS))

@@ -7,6 +7,8 @@ product map-side) rather than a join keyed by product on raw lines.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -207,7 +209,7 @@ def category_paths(raw: RawCatalog) -> DataFrame:
         F.col("parent_id").isNull().alias("done"),
     )
     step_parent = parents.select(F.col("category_id").alias("next_id"), F.col("parent_id").alias("next_parent"))
-    for i in range(1, 10_000):
+    for i in itertools.count(1):
         active = state.where(~F.col("done"))
         if active.isEmpty():
             break

@@ -69,9 +69,15 @@ def _row_counts(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parqu
 
 
 def count_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Row counts of lazily built tables, as one union of aggregates (nothing is written)."""
+    """Row counts and checksums of lazily built tables, as one union of aggregates (nothing is written).
+
+    The checksum reads every column, so each value is parsed and every check
+    runs; it does not depend on the order of the rows.
+    """
     frames = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        df.agg(F.count(F.lit(1)).alias("row_count"), F.bit_xor(F.xxhash64(*df.columns)).alias("checksum")).select(
+            F.lit(name).alias("table_name"), "row_count", "checksum"
+        )
         for name, df in tables.items()
     ]
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -93,7 +99,7 @@ def _refresh(
         )
         publication.stage(WIDE_TABLE, table)
         if "fact_sales_order_item" not in staged:
-            require_rows(facts.fact_sales_order_item(raw), "the order line fact")
+            facts.fact_sales_order_item(raw)
     return _row_counts(spark, publication.commit())
 
 
@@ -209,6 +215,7 @@ _FACT_SQL = {
     "fact_payment": facts.FACT_PAYMENT_SQL,
     "fact_shipment": facts.FACT_SHIPMENT_SQL,
     "fact_nps_response": facts.FACT_NPS_RESPONSE_SQL,
+    "fact_web_session": facts.FACT_WEB_SESSION_SQL,
 }
 
 REFRESH_DIMENSIONS_SQL = _counts_sql(_DIMENSION_SQL)
@@ -221,7 +228,7 @@ EXPORT_WIDE_TABLE_BY_MONTH_SQL = (
 SCAN_RAW_CATALOG_SQL = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, {len(RAW_SCHEMAS[t].fields)} AS column_count, COUNT(*) AS row_count FROM {t}"
     for t in ("sales_channel", "province", "product_category", "product", "retail_store", "shopper", "address",
-              "sales_order", "sales_order_item", "payment", "shipment", "nps_response")
+              "sales_order", "sales_order_item", "payment", "shipment", "nps_response", "web_session")
 )
 QUARANTINE_ORDER_LINES_SQL = quality.LINE_DEFECTS_SQL
 EMAIL_VALIDATION_QUARANTINE_SQL = customers.EMAIL_PROBLEMS_SQL

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from almacen.functions.timestamps import date_key, timestamp_of
 from almacen.operators.columns import status_in_set
-from almacen.plans.facts import FACT_SALES_ORDER_ITEM_SQL, ORDER_COLUMNS, strict_order_timestamp
+from almacen.plans.facts import FACT_SALES_ORDER_ITEM_SQL, ORDER_COLUMNS, with_order_timestamp
 from almacen.plans.orders import LINE_COLUMNS, VALID_LINES_SQL, VALID_STATUSES, clean_lines, sql_timestamp
 from almacen.sources import fs
 from almacen.streaming.sources import job_locations, stream_raw_table
@@ -230,7 +230,7 @@ def incremental_order_load(
     checkpoint, output = job_locations(spark, "incremental_order_load", raw_dir, out_dir)
     orders = stream_raw_table(spark, raw_dir, "sales_order", max_files_per_trigger)
     order_fact = (
-        orders.withColumn("order_at", strict_order_timestamp(orders))
+        with_order_timestamp(orders)
         .withColumn("order_date_id", date_key(F.col("order_at")))
         .select(*ORDER_COLUMNS)
     )

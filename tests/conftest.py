@@ -45,7 +45,7 @@ def odd_dir() -> str:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for table in RAW_TABLES:
+    for table in (*RAW_TABLES, "web_session"):
         path = os.path.join(folder, f"{table}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")

@@ -9,7 +9,7 @@ from almacen import jobs
 RISKY = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 JOBS = [
     (name, fn) for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "fact_web_session"
+    if fn.__module__ == jobs.__name__ and not name.startswith("_")
 ]
 
 
