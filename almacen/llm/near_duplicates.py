@@ -228,7 +228,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75, id_column: str = "d
 
     needed = pairs.select(F.col("hub").alias("id")).union(pairs.select(F.col("member").alias("id"))).distinct()
     possible = keep_possible(columns, needed, "id")
-    sets = stored(possible.join(needed, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
+    sets = stored(possible.join(needed, "id").mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
     sketches = distinct.select("id", "sketch")
     apart = F.expr("aggregate(zip_with(a.sketch, b.sketch, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
     likely = (

@@ -15,7 +15,8 @@ def keep_possible(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     Every row that has a partner stays.  Ids set bits in a table of fixed
     size, which is broadcast, so texts without a partner are not shuffled for
     the join that follows.  With very many ids the table fills up and fewer
-    rows are left out.
+    rows are left out.  That join should be an inner one: Spark moves a semi
+    join below this filter, and then shuffles every row.
     """
     value = F.xxhash64(column)
     bitmap = F.pmod(F.shiftright(value, 20), F.lit(BITMAPS))
