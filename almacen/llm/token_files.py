@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -72,8 +73,8 @@ class WordTokenizer:
         # Stops after a letter are tokens of their own, and case is folded, so most new words reduce to known ones.
         parts = {word: self._parts(word) for word in new}
         missing = list({part for pair in parts.values() for part in pair if part not in self.known})
-        for part, found in zip(missing, self.tokenizer.encode_batch(missing, add_special_tokens=False), strict=True):
-            self.known[part] = np.array(found.ids, dtype=self.kind).tobytes()
+        for part, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False), strict=True):
+            self.known[part] = array(self.kind.char, found.ids).tobytes()
         for word, (stem, stops) in parts.items():
             self.known[word] = self.known[stem] + self.known[stops]
         return [b"".join([self.known[word] for word in words]) for words in split]
