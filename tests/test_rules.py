@@ -171,13 +171,25 @@ def test_date_from_parts(spark):
     assert got == [dt.date(2024, 2, 29), None, None]
 
 
-def test_guarded_join_skips_empty_lookups_on_request(spark):
+def test_guarded_join_keeps_the_columns_of_empty_lookups(spark):
     from almacen.operators.joins import join_guarded
 
     left = spark.createDataFrame([(1, "a")], "k bigint, v string")
     empty = spark.createDataFrame([], "k bigint, name string")
     assert join_guarded(left, empty, "k").columns == ["k", "v", "name"]
-    assert join_guarded(left, empty, "k", skip_empty=True).columns == ["k", "v"]
+
+
+def test_guarded_join_deals_rows_without_a_key_over_many_tasks(spark):
+    from almacen.operators.joins import join_guarded
+
+    left = spark.range(1000).selectExpr("id", "if(id % 10 = 0, id % 3, null) as k")
+    right = spark.createDataFrame([(0, "zero"), (1, "one"), (1, "uno"), (None, "none")], "k bigint, name string")
+    joined = join_guarded(left, right.hint("merge"), "k", spread_by="id")
+    assert joined.columns == ["k", "id", "name"]
+    plain = join_guarded(left, right, "k")
+    assert sorted(joined.collect(), key=str) == sorted(plain.collect(), key=str)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k" in plan and "__spread" in plan.split("SortMergeJoin")[1].split("]")[0]
 
 
 def test_backfill_column_from_an_aliased_source(spark):
