@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from almacen.session import stored
 from almacen.sources import fs
 
 SEQUENCE_LENGTH = 2048
@@ -69,7 +68,7 @@ class WordTokenizer:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = {word for words in split for word in words if word not in self.known}
+        new = set().union(*split).difference(self.known)
         # Stops after a letter are tokens of their own, and case is folded, so most new words reduce to known ones.
         parts = {word: self._parts(word) for word in new}
         missing = list({part for pair in parts.values() for part in pair if part not in self.known})
@@ -77,7 +76,7 @@ class WordTokenizer:
             self.known[part] = array(self.kind.char, found.ids).tobytes()
         for word, (stem, stops) in parts.items():
             self.known[word] = self.known[stem] + self.known[stops]
-        return [b"".join([self.known[word] for word in words]) for words in split]
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(2)
@@ -97,6 +96,8 @@ def encode_words(
     """``id`` and ``ids``: the ids of every whole text and ``end_id``, as packed bytes.
 
     Each id takes ``id_bytes`` bytes, 2 or 4.  A null text counts as empty.
+    The texts are sorted before they are encoded: each partition holds a range
+    of ids in ascending order, null first, and rows of one id by their text.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
@@ -110,9 +111,10 @@ def encode_words(
                 ids = [x + end for x in tokenizer.encode(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
 
-    return documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        encode, "id long, ids binary"
-    )
+    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = texts.repartitionByRange(n, "id").sortWithinPartitions("id", "text")
+    return ordered.mapInArrow(encode, "id long, ids binary")
 
 
 class SequenceWriter:
@@ -176,15 +178,14 @@ class SequenceReader:
 def write_token_files(
     encoded: DataFrame, folder: str, sequence_length: int = SEQUENCE_LENGTH, id_bytes: int = 2
 ) -> None:
-    """Write the packed ``ids`` of :func:`encode_words` to new files in ``folder``, in ascending ``id`` order.
+    """Write the packed ``ids`` of :func:`encode_words` to new files in ``folder``, in the order it gives them.
 
     ``id_bytes`` is the width of the packed ids.  Each range of documents
-    becomes one file.  A task that runs again writes a file
+    becomes one file, written while its texts are encoded.  A task that runs again writes a file
     of another name, and only files that the index names count.  Null ids
     come first; rows with equal ids follow each other.
     """
-    spark, kind = encoded.sparkSession, np.dtype(f"u{id_bytes}")
-    kept = stored(encoded, "encoded")  # the ranges are cut from the ids alone, without encoding again
+    kind = np.dtype(f"u{id_bytes}")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = stream = None
@@ -213,10 +214,7 @@ def write_token_files(
             writer.close()
             stream.close()
 
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    index = kept.repartitionByRange(n, "id").sortWithinPartitions("id", "ids").mapInArrow(
-        write, "id long, part int, file string, offset long, n_tokens long"
-    )
+    index = encoded.mapInArrow(write, "id long, part int, file string, offset long, n_tokens long")
     index.write.parquet(fs.join(folder, "index"))
 
 
