@@ -3,8 +3,9 @@
 A text is the set of its character n-grams of four, six and eight characters, case
 ignored.  Each n-gram weighs the logarithm of how much more often toxic
 training texts have it than others, and a logistic model on these scaled
-features gives the score.  Sets, not counts, keep one insult in a long text
-as visible as in a short one.
+features gives the score.  Only n-grams that speak for toxicity count, so no
+amount of other text hides an insult, and a text scores as its most toxic
+passage, so traces spread over a very long clean text do not add up.
 """
 
 from __future__ import annotations
@@ -20,77 +21,133 @@ from pyspark.sql import functions as F
 from almacen.llm.text import mix
 
 LENGTHS = (4, 6, 8)
+#: Bits of a hash that a first, quick look uses; whatever it lets through is compared in full.
 SLOT_BITS = 20
+COUNT_BITS = 24
+#: Texts that must have an n-gram, and how unlikely chance must be (G-test), before it tells anything of other texts.
+LEAST_TEXTS = 10
+LEAST_G = 30.0
 #: Labelled texts of each class that the model is fitted on at most; they are chosen by a hash of the id.
 SAMPLE_ROWS = 5_000
 THRESHOLD = 0.3
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-
-def grams(text: str | None, mark: np.ndarray) -> np.ndarray:
-    """The distinct slots of a text's n-grams; ``mark`` is scratch space with one integer per slot."""
-    codes = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.uint64)
-    rolled, found = codes, []
-    for n in range(2, max(LENGTHS) + 1):
-        if len(codes) < n:
-            break
-        rolled = rolled[:-1] * _MULTIPLIER + codes[n - 1 :]
-        if n in LENGTHS:
-            found.append((mix(rolled) >> np.uint64(64 - SLOT_BITS)).astype(np.int32))
-    if not found:
-        return np.zeros(0, dtype=np.int32)
-    slots = np.concatenate(found)
-    at = np.arange(len(slots), dtype=np.int32)
-    mark[slots] = at
-    return slots[mark[slots] == at]
-
-
-def scratch() -> np.ndarray:
-    return np.zeros(1 << SLOT_BITS, dtype=np.int32)
+#: A passage is two neighbouring blocks of so many characters.
+_BLOCK = 2048
+
+
+def grams(text: str | None) -> Iterator[np.ndarray]:
+    """The 64-bit hashes of the n-grams that begin in each block of a text; they may repeat."""
+    whole = f" {text or ''} ".lower()
+    for start in range(0, len(whole), _BLOCK):
+        block = whole[start : start + _BLOCK + max(LENGTHS) - 1]
+        codes = np.frombuffer(block.encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.uint64)
+        rolled, found = codes, [np.zeros(0, dtype=np.uint64)]
+        for n in range(2, max(LENGTHS) + 1):
+            if len(codes) < n:
+                break
+            rolled = rolled[:-1] * _MULTIPLIER + codes[n - 1 :]
+            if n in LENGTHS:
+                found.append(rolled[:_BLOCK])
+        yield mix(np.concatenate(found))
+
+
+def _distinct(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, sorted, and how often each occurs."""
+    values = np.sort(np.concatenate([*parts, np.zeros(0, np.uint64)]))
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(values)), bool), values[1:] != values[:-1]]))
+    return values[first], np.diff(first, append=len(values))
+
+
+class GramTable:
+    """Finds which of some n-grams, given by their sorted hashes, a text has."""
+
+    def __init__(self, names: np.ndarray) -> None:
+        self.names = names
+        self.slots = np.zeros(1 << SLOT_BITS, dtype=bool)
+        self.slots[names >> np.uint64(64 - SLOT_BITS)] = True
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """The places in ``names`` of those that are among the hashes, each once."""
+        held, _ = _distinct([hashes[self.slots[hashes >> np.uint64(64 - SLOT_BITS)]]])
+        at = np.searchsorted(self.names, held)
+        known = at < len(self.names)
+        known[known] = self.names[at[known]] == held[known]
+        return at[known]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights per slot and the intercept of the log-odds."""
+    """The telling n-grams, their weights and the intercept of the log-odds."""
 
+    table: GramTable
     weights: np.ndarray
     intercept: float
 
-    def score(self, text: str | None, mark: np.ndarray) -> float:
-        odds = self.intercept + float(self.weights[grams(text, mark)].sum(dtype=np.float64))
+    def score(self, text: str | None) -> float:
+        blocks = [self.table.places(hashes) for hashes in grams(text)]
+        passages = zip(blocks, blocks[1:] or blocks, strict=False)
+        odds = self.intercept + max(float(self.weights[np.union1d(a, b)].sum()) for a, b in passages)
         return float(1 / (1 + np.exp(-np.clip(odds, -40, 40))))
 
 
+def _count(texts: list[str | None], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of at least ``LEAST_TEXTS`` texts, sorted, and how many texts of each class have them.
+
+    A first pass counts texts per slot.  No n-gram is in more texts than its
+    slot, so the second pass keeps only those of full slots, and memory does
+    not grow with the many that occur once.
+    """
+    shift = np.uint64(64 - COUNT_BITS)
+    per_slot = np.zeros(1 << COUNT_BITS, dtype=np.int32)
+    for text in texts:
+        per_slot[_distinct([part >> shift for part in grams(text)])[0]] += 1
+    full = per_slot >= LEAST_TEXTS
+    names, counts = np.zeros(0, dtype=np.uint64), np.zeros((2, 0), dtype=np.int64)
+    waiting: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
+    size = 0
+    for i, text in enumerate(texts):
+        held, _ = _distinct([part[full[part >> shift]] for part in grams(text)])
+        waiting[int(toxic[i])].append(held)
+        size += len(held)
+        if size > 1 << 22 or i == len(texts) - 1:
+            found = [_distinct(part) for part in waiting]
+            merged, _ = _distinct([names, found[0][0], found[1][0]])
+            total = np.zeros((2, len(merged)), dtype=np.int64)
+            total[:, np.searchsorted(merged, names)] = counts
+            for label, (some, n) in enumerate(found):
+                total[label, np.searchsorted(merged, some)] += n
+            names, counts, waiting, size = merged, total, ([], []), 0
+    enough = counts.sum(axis=0) >= LEAST_TEXTS
+    return names[enough], counts[:, enough]
+
+
 def fit(texts: list[str | None], toxic: np.ndarray, toxic_share: float, rounds: int = 150) -> ToxicityModel:
     """Fit the model; ``toxic_share`` is the share of toxic texts where the scores will be used."""
-    mark = scratch()
-    counts = np.ones((2, 1 << SLOT_BITS), dtype=np.float64)
-    for text, label in zip(texts, toxic, strict=True):
-        counts[int(label), grams(text, mark)] += 1
+    names, counts = _count(texts, toxic)
     n = np.bincount(toxic.astype(np.int64), minlength=2)
-    ratio = np.log(counts[1] / (n[1] + 2)) - np.log(counts[0] / (n[0] + 2))
-    # N-grams of a few texts, or about as frequent in both classes, say nothing of other texts.
-    ratio[(counts.sum(axis=0) < 12) | (np.abs(ratio) < 1)] = 0
-    held = [(s := grams(text, mark))[ratio[s] != 0] for text in texts]
+    ratio = np.log((counts[1] + 1) / (n[1] + 2)) - np.log((counts[0] + 1) / (n[0] + 2))
+    expected = counts.sum(axis=0) * n[:, None] / max(1, n.sum())
+    surprise = 2 * (counts * np.log(np.maximum(counts, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
+    telling = (ratio >= 1) & (surprise >= LEAST_G)
+    table, ratio = GramTable(names[telling]), ratio[telling]
+    held = [table.places(np.concatenate(list(grams(text)))) for text in texts]
     row = np.repeat(np.arange(len(held)), [len(s) for s in held])
-    slot, column = np.unique(np.concatenate([*held, np.zeros(0, np.int32)]), return_inverse=True)
-    value = ratio[slot][column]
-    weight, bias = np.zeros(len(slot)), 0.0
+    column = np.concatenate([*held, np.zeros(0, np.int64)])
+    value = ratio[column]
+    weight, bias = np.zeros(len(ratio)), 0.0
     balance = np.where(toxic, 0.5 / max(1, n[1]), 0.5 / max(1, n[0]))
-    squares, bias_squares = np.full(len(slot), 1e-8), 1e-8
+    squares, bias_squares = np.full(len(ratio), 1e-8), 1e-8
     for _ in range(rounds):
         odds = bias + np.bincount(row, weights=weight[column] * value, minlength=len(held))
         error = balance * (1 / (1 + np.exp(-np.clip(odds, -40, 40))) - toxic)
-        slope = np.bincount(column, weights=error[row] * value, minlength=len(slot)) + 4e-3 * weight
+        slope = np.bincount(column, weights=error[row] * value, minlength=len(ratio)) + 4e-3 * weight
         squares += slope**2
         bias_squares += error.sum() ** 2
-        weight -= 0.1 * slope / np.sqrt(squares)
+        weight = np.maximum(0, weight - 0.1 * slope / np.sqrt(squares))
         bias -= 0.1 * error.sum() / np.sqrt(bias_squares)
-    weights = np.zeros(1 << SLOT_BITS, dtype=np.float32)
-    weights[slot] = weight * ratio[slot]
     share = min(max(toxic_share, 1e-6), 1 - 1e-6)
-    return ToxicityModel(weights, float(bias + np.log(share / (1 - share))))
+    return ToxicityModel(table, weight * ratio, float(bias + np.log(share / (1 - share))))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -121,9 +178,8 @@ def toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "tex
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        mark = scratch()
         for column in texts:
-            yield pa.array([shared.value.score(text, mark) for text in column.to_pylist()], pa.float64())
+            yield pa.array([shared.value.score(text) for text in column.to_pylist()], pa.float64())
 
     return documents.withColumn(
         score_column, F.arrow_udf(score, "double").asNondeterministic()(F.col(text_column).cast("string"))

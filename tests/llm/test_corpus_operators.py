@@ -22,7 +22,7 @@ from almacen.llm.piece_tokens import PieceEncoder, decode_pieces, encode_pieces
 from almacen.llm.prefilter import keep_possible
 from almacen.llm.shards import lookup_table, place_on_shards
 from almacen.llm.token_files import SequenceReader, encode_words, read_token_files, write_token_files
-from almacen.llm.toxicity import fit_toxicity, toxicity
+from almacen.llm.toxicity import fit, fit_toxicity, toxicity
 from almacen.llm.web_archive import page_records, read_archive, write_archive
 
 ODD = [(None, "no id"), (1, None), (2, ""), (3, " \t\n"), (4, "One"), (5, "one"), (5, "one"), (6, "é" * 300), (7, "x" * 5000)]
@@ -176,6 +176,22 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([(r.toxicity >= 0.3) == (r.doc_id % 5 == 0) for r in held_out]) > 0.97 and len(scored) == 602
 
 
+def test_toxicity_of_very_long_texts():
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdefghiklmnorst") for _ in range(rng.randrange(2, 9))) for _ in range(3000)]
+    insults = ["zonkish", "quimbert", "vuxward"]  # invented for this test
+
+    def prose(n):
+        return " ".join(rng.choice(words) for _ in range(n))
+
+    toxic = np.arange(1000) % 5 == 0
+    model = fit([f"{prose(100)} {rng.choice(insults) if bad else ''} {prose(100)}" for bad in toxic], toxic, 0.2)
+    for n in (10_000, 200_000):
+        text = prose(n)
+        assert model.score(text) < 0.3
+        assert all(model.score(f"{text} {insult} {text}") >= 0.3 for insult in insults)
+
+
 def test_licenses_inherit_from_the_nearest_directory(spark):
     rows = [("LICENSE", "The MIT License (MIT)"), ("a/COPYING", "Licensed under the Apache License, Version 2.0"),
             ("a/b/c.py", "x"), ("d/e.py", None), ("a/f.py", "# Licensed under CC BY-NC 4.0."), (None, "x")]
