@@ -146,11 +146,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def page_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The licence of each page: its own notice, else that of the nearest directory of its site with one.
+#: Names of web pages that state the terms of their directory.
+TERMS_PAGES = r"(?i)^(licen[cs](e|es|ing)|copying|copyright|notice|legal|terms|tos)([._-][^/]*)?$"
+
 
-    Sites have no licence files, so every page with a notice speaks for its directory.
-    """
+def page_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence of each page: its own notice, else that of the nearest licence or terms page above it."""
     path = F.regexp_replace(F.regexp_replace("url", r"[?#].*$", ""), r"^[a-z]+://|/+$", "")
     files = _table(spark, folder, "pages").select("page_id", path.alias("path"), "html")
-    return scan_licenses(files, license_files="", text_column="html")
+    return scan_licenses(files, license_files=TERMS_PAGES, text_column="html", keep=("page_id",))

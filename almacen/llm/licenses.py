@@ -3,7 +3,8 @@
 Each line of a text is compared with the templates as a sparse vector of
 words, weighted by how rare a word is among all texts.  A file without a
 notice of its own takes that of the nearest directory above it in which a
-licence file states one.
+licence file states one.  A text that reserves all rights has a notice too, so
+it takes no licence from above.
 """
 
 from __future__ import annotations
@@ -33,13 +34,27 @@ TEMPLATES = {
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
 }
 SIMILARITY = 0.75
+#: What a text without a licence counts as when it reserves all rights.
+RESERVED = "LicenseRef-All-Rights-Reserved"
 #: Names of files that speak for their directory.
 LICENSE_FILES = r"(?i)^(licen[cs]e|copying|notice)([.-][^/]*)?$"
 
+#: The last word of each phrase is looked for first, which is much faster.
+_RESERVES = {
+    "reserved": re.compile(r"\ball\s+rights\s+reserved\b"),
+    "vorbehalten": re.compile(r"\balle\s+rechte\s+vorbehalten\b"),
+    "réservés": re.compile(r"\btous\s+droits\s+réservés\b"),
+    "reservados": re.compile(r"\btodos\s+los\s+derechos\s+reservados\b"),
+}
 _LINES = re.compile(r"[\r\n]|<[^>]*>")
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 
 
+def _reserves_rights(text: str) -> bool:
+    text = text.lower()
+    return any(word in text and phrase.search(text) for word, phrase in _RESERVES.items())
+
+
 def _words(line: str) -> list[str]:
     return _WORD.findall(line.lower())
 
@@ -87,16 +102,19 @@ def scan_licenses(
     license_files: str = LICENSE_FILES,
     path_column: str = "path",
     text_column: str = "text",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``path``, ``license``, ``similarity`` and ``inherited_from`` for every row of ``files``.
-
-    ``license`` is that of the file's own notice, else the one stated in the
-    nearest directory above, whose path is then ``inherited_from``, else
-    null.  ``license_files`` matches the names of files that speak for their
-    directory; where several do, the smallest path counts.  Rows may repeat
+    """The columns ``keep``, ``path``, ``license``, ``similarity`` and ``inherited_from`` for every row of ``files``.
+
+    ``license`` is that of the file's own notice, else ``RESERVED`` if the
+    file reserves all rights, else the one stated in the nearest directory
+    above, whose path is then ``inherited_from``, else null.  ``similarity``
+    is that of the closest template.  ``license_files`` matches the names of
+    files that speak for their directory; where several do, the smallest path
+    counts.  Rows may repeat
     paths.  Null texts have no notice and null paths inherit nothing.
     """
-    texts = files.select(F.col(path_column).alias("path"), F.col(text_column).alias("text"))
+    texts = files.select(*keep, F.col(path_column).alias("path"), F.col(text_column).alias("text"))
     vocabulary = sorted({word for notices in templates.values() for notice in notices for word in _words(notice)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,11 +133,16 @@ def scan_licenses(
     def match(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.struct([("license", pa.string()), ("similarity", pa.float64())])
         for column in columns:
-            found = [matcher.best(text or "") for text in column.to_pylist()]
-            yield pa.array([{"license": a if b >= similarity else None, "similarity": b} for a, b in found], kind)
+            found = []
+            for text in column.to_pylist():
+                name, cosine = matcher.best(text or "")
+                if cosine < similarity:
+                    name = RESERVED if _reserves_rights(text or "") else None
+                found.append({"license": name, "similarity": cosine})
+            yield pa.array(found, kind)
 
     run = F.arrow_udf(match, "struct<license: string, similarity: double>").asNondeterministic()
-    own = stored(texts.withColumn("own", run("text")).select("path", "own.license", "own.similarity"), "notices")
+    own = stored(texts.withColumn("own", run("text")).select(*keep, "path", "own.license", "own.similarity"), "notices")
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     stated = (
         own.filter(F.col("license").isNotNull() & F.regexp_extract("path", r"([^/]*)$", 1).rlike(license_files))
@@ -135,6 +158,7 @@ def scan_licenses(
     ).union(folders.filter("below <> ''").select("below", F.lit("").alias("folder")))
     nearest = above.join(stated, "folder").groupBy("below").agg(F.max_by(F.struct("stated", "folder"), F.length("folder")).alias("found"))
     return own.join(nearest, folder == F.col("below"), "left").select(
+        *keep,
         "path",
         F.coalesce("license", "found.stated").alias("license"),
         "similarity",

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from almacen.llm import repeated_text
 from almacen.llm.contamination import benchmark_hits, cut_hits
 from almacen.llm.fingerprints import hashes, likeness, winnow, with_next_text
-from almacen.llm.licenses import scan_licenses
+from almacen.llm.jobs import page_licenses
+from almacen.llm.licenses import RESERVED, scan_licenses
 from almacen.llm.near_duplicates import near_duplicates
 from almacen.llm.piece_tokens import PieceEncoder, decode_pieces, encode_pieces
 from almacen.llm.prefilter import keep_possible
@@ -200,6 +201,16 @@ def test_licenses_inherit_from_the_nearest_directory(spark):
     assert found["a/f.py"] == ("CC-BY-NC-4.0", None) and found[None] == (None, None)
 
 
+def test_page_licenses_come_from_terms_pages(spark, tmp_path):
+    # Made-up pages.
+    pages = [(1, "http://a/x/1", "<p>Released under the MIT License</p>"), (2, "http://a/x/2", "<p>text</p>"),
+             (3, "https://a/y/terms.html", "<p>Licensed under CC BY 4.0</p>"), (4, "http://a/y/z/4?p=1", "<p>text</p>"),
+             (5, "http://a/y/z/4?p=2", "<p>© 2020 A. All rights reserved.</p>"), (6, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {r.page_id: (r.license, r.inherited_from) for r in page_licenses(spark, str(tmp_path)).collect()}
+    assert found == {1: ("MIT", None), 2: (None, None), 3: ("CC-BY-4.0", None), 4: ("CC-BY-4.0", "a/y"), 5: (RESERVED, None), 6: (None, None)}
+
+
 def test_prefilter_loses_no_partner(spark):
     rows, ids = spark.range(5000), spark.range(0, 5000, 50)
     kept = keep_possible(rows, ids, "id")
