@@ -151,7 +151,10 @@ TERMS_PAGES = r"(?i)^(licen[cs](e|es|ing)|copying|copyright|notice|legal|terms|t
 
 
 def page_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The licence of each page: its own notice, else that of the nearest licence or terms page above it."""
-    path = F.regexp_replace(F.regexp_replace("url", r"[?#].*$", ""), r"^[a-z]+://|/+$", "")
+    """The licence of each page: its own notice, else that of the nearest licence or terms page above it on its host."""
+    address = F.regexp_replace(F.regexp_replace("url", r"[?#].*$", ""), r"^(?i:[a-z][a-z0-9+.-]*:)?//|/+$", "")
+    host = F.substring_index(address, "/", 1)
+    # The home page lies in the folder of its host like all other pages.
+    path = F.concat(F.lower(host), F.when(address == host, "/").otherwise(F.substring(address, F.length(host) + 1, F.length(address))))
     files = _table(spark, folder, "pages").select("page_id", path.alias("path"), "html")
-    return scan_licenses(files, license_files=TERMS_PAGES, text_column="html", keep=("page_id",))
+    return scan_licenses(files, license_files=TERMS_PAGES, text_column="html", keep=("page_id",), common_root=False)

@@ -103,6 +103,7 @@ def scan_licenses(
     path_column: str = "path",
     text_column: str = "text",
     keep: tuple[str, ...] = (),
+    common_root: bool = True,
 ) -> DataFrame:
     """The columns ``keep``, ``path``, ``license``, ``similarity`` and ``inherited_from`` for every row of ``files``.
 
@@ -111,8 +112,9 @@ def scan_licenses(
     above, whose path is then ``inherited_from``, else null.  ``similarity``
     is that of the closest template.  ``license_files`` matches the names of
     files that speak for their directory; where several do, the smallest path
-    counts.  Rows may repeat
-    paths.  Null texts have no notice and null paths inherit nothing.
+    counts.  Without ``common_root`` the first folders of the paths have no
+    directory above them in common, as with hosts.  Rows may repeat paths.
+    Null texts have no notice and null paths inherit nothing.
     """
     texts = files.select(*keep, F.col(path_column).alias("path"), F.col(text_column).alias("text"))
     vocabulary = sorted({word for notices in templates.values() for notice in notices for word in _words(notice)})
@@ -156,6 +158,8 @@ def scan_licenses(
         "below",
         F.explode(F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))).alias("folder"),
     ).union(folders.filter("below <> ''").select("below", F.lit("").alias("folder")))
+    if not common_root:
+        above = above.filter("folder <> ''")
     nearest = above.join(stated, "folder").groupBy("below").agg(F.max_by(F.struct("stated", "folder"), F.length("folder")).alias("found"))
     return own.join(nearest, folder == F.col("below"), "left").select(
         *keep,

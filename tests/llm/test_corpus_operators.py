@@ -211,6 +211,16 @@ def test_page_licenses_come_from_terms_pages(spark, tmp_path):
     assert found == {1: ("MIT", None), 2: (None, None), 3: ("CC-BY-4.0", None), 4: ("CC-BY-4.0", "a/y"), 5: (RESERVED, None), 6: (None, None)}
 
 
+def test_page_licenses_stay_on_their_host(spark, tmp_path):
+    # Made-up pages.
+    pages = [(1, "http://license/", "<p>Released under the MIT License</p>"), (2, "http://b/x/2", "<p>text</p>"),
+             (3, "http://C/terms/", "<p>Licensed under CC BY 4.0</p>"), (4, "HTTPS://c", "<p>text</p>"), (5, "/terms", "<p>Licensed under CC BY 4.0</p>")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {r.page_id: (r.path, r.license, r.inherited_from) for r in page_licenses(spark, str(tmp_path)).collect()}
+    assert found[2] == ("b/x/2", None, None) and found[1] == ("license/", "MIT", None)
+    assert found[4] == ("c/", "CC-BY-4.0", "c") and found[3][0] == "c/terms"
+
+
 def test_prefilter_loses_no_partner(spark):
     rows, ids = spark.range(5000), spark.range(0, 5000, 50)
     kept = keep_possible(rows, ids, "id")
