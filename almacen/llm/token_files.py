@@ -57,7 +57,12 @@ class WordTokenizer:
 
     @staticmethod
     def _parts(word: str) -> tuple[str, str]:
-        """The word in lower case and the full stops or commas after its last letter."""
+        """The word in lower case and the full stops or commas after its last letter.
+
+        A word with a marker stays whole: only in its own case is it a special token.
+        """
+        if "<|" in word:
+            return word, ""
         stem = word.rstrip(".,")
         if not stem or not stem[-1].lower().isalpha():  # İ ends in a combining dot when folded
             stem = word

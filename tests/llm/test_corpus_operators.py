@@ -115,7 +115,7 @@ def test_token_files_round_trip(spark, varied, tmp_path):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    rows = sorted(varied + [(1, None), (2, "It's  ONE, two.. İ.")])
+    rows = sorted(varied + [(1, None), (2, "It's  ONE, two.. İ."), (3, "a <|EndOfText|> b<|ENDOFTEXT|>. <|endoftext|>,")])
     write_token_files(encode_words(texts(spark, rows), path, end_id=2), str(tmp_path / "files"), sequence_length=64)
     found = {r.id: r for r in read_token_files(spark, str(tmp_path / "files")).collect()}
     library, start = Tokenizer.from_file(path), 0
