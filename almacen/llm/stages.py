@@ -17,6 +17,7 @@ from almacen.llm.near_duplicates import near_duplicates
 from almacen.llm.piece_tokens import encode_pieces
 from almacen.llm.repeated_text import remove_repeated_text
 from almacen.llm.toxicity import THRESHOLD, fit_toxicity, toxicity
+from almacen.operators.keys import dense_key
 from almacen.sources import fs
 from almacen.llm.jobs import tokenizer_file
 
@@ -33,9 +34,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    copies = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies, the one with the smallest id.
+
+    Rows that repeat both id and text are one document; different texts under
+    one id are documents of their own.
+    """
+    columns, key = docs.columns, "doc_id"
+    if not docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        # Ids do not tell the texts apart, so each gets a number in the order of the ids.
+        texts = docs.withColumn("__digest", F.sha2("text", 256)).dropDuplicates(["doc_id", "__digest"])
+        key = "__row"
+        docs = dense_key(texts, "__number", ["doc_id", "__digest"]).withColumn(key, F.when(F.col("doc_id").isNotNull(), F.col("__number")))
+    copies = near_duplicates(docs, id_column=key).filter("not kept").select(key).distinct()
+    return docs.join(copies, key, "left_anti").select(*columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from almacen.llm.near_duplicates import near_duplicates
 from almacen.llm.piece_tokens import PieceEncoder, decode_pieces, encode_pieces
 from almacen.llm.prefilter import keep_possible
 from almacen.llm.shards import lookup_table, place_on_shards
+from almacen.llm.stages import drop_near_copies
 from almacen.llm.token_files import SequenceReader, encode_words, read_token_files, write_token_files
 from almacen.llm.toxicity import fit, fit_toxicity, toxicity
 from almacen.llm.web_archive import page_records, read_archive, write_archive
@@ -99,6 +100,14 @@ def test_benchmark_hits_and_cut(spark):
     assert found[2].left == "a  here" and not found[3].benchmark_hits.spans and found[4].left is None
 
 
+def test_near_copies_under_a_repeated_id(spark, varied):
+    first, other = varied[0][1], " ".join(f"other{i}" for i in range(50))
+    rows = [(1, first), (5, first + " end"), (5, other), (5, other), (7, other + " end"), (None, first)]
+    left = drop_near_copies(spark, texts(spark, rows), "").collect()
+    found = sorted((r.doc_id or 0, r.text) for r in left)
+    assert found[:2] == [(0, first), (1, first)] and len(found) == 3 and found[2] == (5, other)
+
+
 def test_pieces_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
