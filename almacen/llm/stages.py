@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almacen.llm.contamination import benchmark_hits, cut_hits
+from almacen.llm.contamination import WINDOW_WORDS, benchmark_hits, cut_hits
 from almacen.llm.near_duplicates import near_duplicates
 from almacen.llm.piece_tokens import encode_pieces
 from almacen.llm.repeated_text import remove_repeated_text
@@ -62,9 +62,21 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Without the words that stand in benchmark items."""
+    """Without the passages that stand in benchmark items.
+
+    A passage of fewer than ``WINDOW_WORDS`` words, which only a short item
+    gives, may be common speech.  It is cut only where it makes up at least
+    half of the document's words.
+    """
     benchmark = spark.read.parquet(fs.join(folder, "benchmark.parquet"))
-    return _with_text(benchmark_hits(docs, benchmark), cut_hits("text", "benchmark_hits.spans")).select(*docs.columns)
+    hits = benchmark_hits(docs, benchmark)
+
+    def telling(span):
+        n_words = span["end"] - span["start"]
+        return (n_words >= WINDOW_WORDS) | (2 * n_words >= F.col("benchmark_hits.n_words"))
+
+    hits = hits.withColumn("__cut", F.filter("benchmark_hits.spans", telling))
+    return _with_text(hits, cut_hits("text", "__cut")).select(*docs.columns)
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from almacen.llm.near_duplicates import near_duplicates
 from almacen.llm.piece_tokens import PieceEncoder, decode_pieces, encode_pieces
 from almacen.llm.prefilter import keep_possible
 from almacen.llm.shards import lookup_table, place_on_shards
-from almacen.llm.stages import drop_near_copies
+from almacen.llm.stages import cut_benchmark_passages, drop_near_copies
 from almacen.llm.token_files import SequenceReader, encode_words, read_token_files, write_token_files
 from almacen.llm.toxicity import fit, fit_toxicity, toxicity
 from almacen.llm.web_archive import page_records, read_archive, write_archive
@@ -108,6 +108,15 @@ def test_near_copies_under_a_repeated_id(spark, varied):
     assert found[:2] == [(0, first), (1, first)] and len(found) == 3 and found[2] == (5, other)
 
 
+def test_short_benchmark_items_spare_common_words(spark, tmp_path):
+    # Made-up benchmark items.
+    item = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
+    spark.createDataFrame([(1, "the end"), (2, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, "this is the end of it"), (2, "The end."), (3, f"so {item} it is the end")]
+    cut = cut_benchmark_passages(spark, texts(spark, rows), str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in cut} == {1: rows[0][1], 2: ".", 3: "so  it is the end"}
+
+
 def test_pieces_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
