@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almacen.llm.contamination import benchmark_hits
+from almacen.llm.conversation_trie import conversation_trie, digest_ends
 from almacen.llm.fingerprints import hashes, likeness, winnow, with_next_text
 from almacen.llm.licenses import scan_licenses
 from almacen.llm.near_duplicates import near_duplicates
 from almacen.llm.piece_tokens import decode_pieces, encode_pieces
 from almacen.llm.repeated_text import remove_repeated_text
 from almacen.llm.shards import place_on_shards
+from almacen.llm.token_alignment import align_tokens
+from almacen.llm.token_counts import count_tokens
 from almacen.llm.token_files import encode_words, read_token_files, write_token_files
 from almacen.llm.toxicity import THRESHOLD, fit_toxicity, toxicity
 from almacen.llm.web_archive import page_records, read_archive, write_archive
@@ -158,3 +161,36 @@ def page_licenses(spark: SparkSession, folder: str) -> DataFrame:
     path = F.concat(F.lower(host), F.when(address == host, "/").otherwise(F.substring(address, F.length(host) + 1, F.length(address))))
     files = _table(spark, folder, "pages").select("page_id", path.alias("path"), "html")
     return scan_licenses(files, license_files=TERMS_PAGES, text_column="html", keep=("page_id",), common_root=False)
+
+
+#: Tokens that a model reads at once.
+CONTEXT_TOKENS = 2048
+
+
+def token_count_report(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a model's context.
+
+    ``cache`` is the folder of counts from earlier runs; without one, every distinct text is encoded.
+    """
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    counts = count_tokens(documents, tokenizer_file("word_bpe_49k.json"), cache or _new_folder(spark, "token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def token_alignment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in each document."""
+    found, _ = align_tokens(
+        _table(spark, folder, "documents").select("doc_id", "text"),
+        tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), digest_groups=True,
+    )
+    return found.withColumnsRenamed({"id": "doc_id", "groups": "groups_sha256"})
+
+
+def conversation_trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The trie's nodes, with a digest of the ids that end at each; see :func:`conversation_trie`."""
+    nodes, ends = conversation_trie(turns, conversations)
+    none = F.sha2(F.lit(""), 256)
+    return nodes.join(digest_ends(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"), F.coalesce("ends_sha256", none).alias("ends_sha256"),
+    )
