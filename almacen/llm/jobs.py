@@ -18,7 +18,7 @@ from almacen.llm.conversation_trie import conversation_trie, digest_ends
 from almacen.llm.fingerprints import hashes, likeness, winnow, with_next_text
 from almacen.llm.licenses import scan_licenses
 from almacen.llm.near_duplicates import near_duplicates
-from almacen.llm.piece_tokens import decode_pieces, encode_pieces
+from almacen.llm.piece_tokens import encode_pieces
 from almacen.llm.repeated_text import remove_repeated_text
 from almacen.llm.shards import place_on_shards
 from almacen.llm.token_alignment import align_tokens
@@ -59,8 +59,8 @@ def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of each document, with an end id, and the text they decode to, as digests."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
-    return decode_pieces(encoded, model).select(
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return encode_pieces(documents, model, decoded_column="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

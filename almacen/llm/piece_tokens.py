@@ -28,9 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from almacen.llm.word_ids import WordIds, batches_of
+
 SPACE = "▁"
-#: Words and pairs of pieces that a task remembers, and the longest word among them.
-REMEMBERED, REMEMBERED_LENGTH = 600_000, 64
+#: Parts of words and pairs of pieces that a task remembers, and the longest part among them.
+REMEMBERED, REMEMBERED_LENGTH = 100_000, 64
 
 
 class PieceEncoder:
@@ -65,6 +67,7 @@ class PieceEncoder:
         }
         self.compatible: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.whole_words = WordIds(self._encode_words)
 
     def merged(self, text: str) -> list[str]:
         """The pieces left after merging the best pair again and again, the leftmost of equals first."""
@@ -163,40 +166,79 @@ class PieceEncoder:
         known = self.known.get
         return b"".join([known(w) or self.word_ids(w) for w in self.words.findall(self.processor.normalize(text))])
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [self.encode(word) for word in words.to_pylist()]
+        return np.frombuffer(b"".join(found), dtype=np.int32), np.array([len(x) // 4 for x in found], dtype=np.int64)
+
+    def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and where each text's begin."""
+        return self.whole_words.encode(texts)
+
 
 @lru_cache(2)
 def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
+@lru_cache(2)
+def _processor(model: bytes) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=model)
+
+
 def _read(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
 
 
+def _decoded(processor: SentencePieceProcessor, ids: np.ndarray, bounds: list[int]) -> pa.Array:
+    rows = (ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False))
+    return pa.array([processor.decode(row) if row else "" for row in rows], pa.string())
+
+
 def encode_pieces(
-    documents: DataFrame, model_path: str, text_column: str = "text", ids_column: str = "ids", end_id: bool = True
+    documents: DataFrame,
+    model_path: str,
+    text_column: str = "text",
+    ids_column: str = "ids",
+    end_id: bool = True,
+    decoded_column: str | None = None,
 ) -> DataFrame:
     """``documents`` with the ids of every whole text, as an array of integers.
 
     A null or empty text has no ids but the end id, which follows every text
-    unless ``end_id`` is off.  An existing column of the same name is replaced.
-    The model file is read once, by the caller's process, and sent to the tasks.
+    unless ``end_id`` is off.  ``decoded_column`` names a further column for
+    the text that the ids decode to, found in the same pass.  Existing columns
+    of these names are replaced.  The model file is read once, by the caller's
+    process, and sent to the tasks.
     """
     model = _read(model_path)
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model)
-        end = np.array([encoder.processor.eos_id()], dtype=np.int32).tobytes() if end_id else b""
         for column in texts:
-            found = [encoder.encode(t or "") + end for t in column.to_pylist()]
-            bounds = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(found), dtype=np.int32))
-            yield pa.ListArray.from_arrays(pa.array(bounds), values)
+            # One array has to answer each one given, however the texts are cut up in between.
+            found, counts, decoded = [np.zeros(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)], [pa.array([], pa.string())]
+            for _, part in batches_of(column):
+                ids, bounds = encoder.encode_texts(part)
+                if end_id:
+                    ids, bounds = np.insert(ids, bounds[1:], encoder.processor.eos_id()), bounds + np.arange(len(bounds))
+                found.append(ids)
+                counts.append(np.diff(bounds))
+                if decoded_column:
+                    decoded.append(_decoded(encoder.processor, ids, bounds.tolist()))
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(found)))
+            if decoded_column:
+                yield pa.StructArray.from_arrays([lists, pa.concat_arrays(decoded)], ["ids", "text"])
+            else:
+                yield lists
 
     # Marked non-deterministic so that several uses of the ids do not encode again.
-    run = F.arrow_udf(encode, "array<int>").asNondeterministic()
-    return documents.withColumn(ids_column, run(F.col(text_column).cast("string")))
+    kind = "struct<ids: array<int>, text: string>" if decoded_column else "array<int>"
+    found = F.arrow_udf(encode, kind).asNondeterministic()(F.col(text_column).cast("string"))
+    if not decoded_column:
+        return documents.withColumn(ids_column, found)
+    both = documents.withColumn("__pieces", found)
+    return both.withColumns({ids_column: F.col("__pieces.ids"), decoded_column: F.col("__pieces.text")}).drop("__pieces")
 
 
 def decode_pieces(
@@ -206,11 +248,8 @@ def decode_pieces(
     model = _read(model_path)
 
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = _encoder(model).processor
         for column in ids:
-            values, bounds = column.values.to_numpy(), column.offsets.to_pylist()
-            rows = [values[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)]
-            yield pa.array([processor.decode(row) if row else "" for row in rows], pa.string())
+            yield _decoded(_processor(model), column.values.to_numpy(), column.offsets.to_pylist())
 
     run = F.arrow_udf(decode, "string").asNondeterministic()
     return encoded.withColumn(text_column, run(ids_column))

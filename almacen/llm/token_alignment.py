@@ -26,14 +26,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from almacen.llm.word_ids import WordIds, batches_of, packed, runs
 from almacen.session import stored
 
 #: Bytes of text that one lane of the merge covers.
 LANE_BYTES = 2048
-#: Characters of text whose links are looked up together; a longer text is a block of its own.
-BLOCK_CHARS = 1 << 23
-#: Characters that are encoded and merged at once.
-CHUNK_CHARS = 1 << 19
+#: Bytes of text that are merged at once.
+MERGED_BYTES = 2 << 20
+#: Bytes of text whose links are looked up together, at least; one row of a table holds them.
+BLOCK_BYTES = 8 << 20
 #: Stands for a null id while documents are packed into blocks.
 NO_ID = -(1 << 63)
 
@@ -77,20 +78,14 @@ def common_ends(
     return cuts_a, cuts_b
 
 
-def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, as many as its count, one run after the other."""
-    shift = np.concatenate([[0], np.cumsum(counts)[:-1]]) if len(counts) else counts
-    return np.arange(counts.sum()) + np.repeat(starts - shift, counts)
-
-
 def linked(cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the two tokens of every link, given the places of the groups' last tokens."""
     first_a = np.concatenate([[0], cuts_a[:-1] + 1]) if len(cuts_a) else cuts_a
     first_b = np.concatenate([[0], cuts_b[:-1] + 1]) if len(cuts_b) else cuts_b
     n_a, n_b = cuts_a - first_a + 1, cuts_b - first_b + 1
-    a = _runs(first_a, n_a)
+    a = runs(first_a, n_a)
     times = np.repeat(n_b, n_a)  # how many partners each token has
-    return np.repeat(a, times), _runs(np.repeat(first_b, n_a), times)
+    return np.repeat(a, times), runs(np.repeat(first_b, n_a), times)
 
 
 def _byte_letters() -> dict[str, int]:
@@ -116,33 +111,39 @@ class TokenPair:
             for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))
         ]
         self.size_a, self.size_b = (np.array([len(x) for x in held], dtype=np.int64) for held in (self.bytes_a, self.bytes_b))
+        self.flat = [np.frombuffer(b"".join(held), dtype=np.uint8) for held in (self.bytes_a, self.bytes_b)]
+        self.words_a = WordIds(lambda words: packed(x.ids for x in self.a.encode_batch_fast(
+            [f" {word}" for word in words.to_pylist()], add_special_tokens=False)))
+        self.words_b = WordIds(lambda words: packed(self.b.encode(words.to_pylist(), num_threads=1)))
         # Each id as text with the sign that follows it, for readable groups.
         self.text_a, self.text_b = (
             {sign: np.array([f"{i}{sign}" for i in range(n)], dtype=object) for sign in signs}
             for n, signs in ((len(self.bytes_a), ",|"), (len(self.bytes_b), ",;"))
         )
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of both tokenizers and the documents' bounds; texts that either does not keep in full have none."""
-        spaced = [" " + (text or "") for text in texts]
-        found_a = [x.ids for x in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
-        found_b = self.b.encode([text or "" for text in texts], num_threads=1)
-        for i, (text, a, b) in enumerate(zip(spaced, found_a, found_b, strict=True)):
-            whole = text.encode()
-            if (
-                len(whole) == 1
-                or b"".join(map(self.bytes_a.__getitem__, a)) != whole
-                or b"".join(map(self.bytes_b.__getitem__, b)) != whole
-            ):
-                found_a[i] = found_b[i] = []
-        out = []
-        for found in (found_a, found_b):
-            out.append(np.fromiter((x for ids in found for x in ids), dtype=np.int64))
-            out.append(np.cumsum([0, *map(len, found)]))
-        return out[0], out[1], out[2], out[3]
-
-    def align(self, texts: list[str | None]) -> Alignment:
-        return Alignment(self, *self.encode(texts))
+    def _joined(self, ids: np.ndarray, bounds: np.ndarray, side: int) -> Iterator[bytes]:
+        """The bytes of each text's tokens."""
+        sizes = (self.size_a, self.size_b)[side]
+        joined = self.flat[side][runs((np.cumsum(sizes) - sizes)[ids], sizes[ids])].tobytes()
+        ends = np.concatenate([[0], np.cumsum(sizes[ids])])[bounds].tolist()
+        return (joined[x:y] for x, y in zip(ends, ends[1:], strict=False))
+
+    def align(self, texts: pa.Array) -> Iterator[tuple[int, Alignment]]:
+        """(first row, alignment) of consecutive texts; those that either tokenizer does not keep in full have no tokens."""
+        encoded = [words.encode(texts) for words in (self.words_a, self.words_b)]
+        for row, part in batches_of(texts, MERGED_BYTES):
+            found = []
+            for ids, bounds in encoded:
+                held = bounds[row : row + len(part) + 1]
+                found.append((ids[held[0] : held[-1]], held - held[0]))
+            whole = (b" " + text for text in part.cast(pa.binary()).to_pylist())
+            joined = (self._joined(*found[side], side) for side in (0, 1))
+            kept = np.array([len(w) > 1 and a == w == b for w, a, b in zip(whole, *joined, strict=True)], dtype=bool)
+            rows = []
+            for ids, bounds in found:
+                sizes = np.diff(bounds)
+                rows += [ids[np.repeat(kept, sizes)].astype(np.int64), np.concatenate([[0], np.cumsum(sizes * kept)])]
+            yield row, Alignment(self, *rows)
 
 
 class Alignment:
@@ -150,6 +151,8 @@ class Alignment:
 
     def __init__(self, pair: TokenPair, a: np.ndarray, bounds_a: np.ndarray, b: np.ndarray, bounds_b: np.ndarray) -> None:
         self.pair, self.a, self.b, self.bounds_a, self.bounds_b = pair, a, b, bounds_a, bounds_b
+        self.n_texts = len(bounds_a) - 1
+        self.n_bytes = int(pair.size_a[a].sum())
         ends = []
         for sizes, ids, bounds in ((pair.size_a, a, bounds_a), (pair.size_b, b, bounds_b)):
             total = np.concatenate([[0], np.cumsum(sizes[ids])])
@@ -251,8 +254,12 @@ def align_tokens(
         pair = _pair(byte_level, pieces)
         waiting: list[tuple] = []
         held = 0
-        for ids, texts in _chunks(batches):
-            found = pair.align(texts)
+        aligned = (
+            (batch.column(0).slice(start + row, found.n_texts), found)
+            for batch in batches for start, texts in batches_of(batch.column(1)) for row, found in pair.align(texts)
+        )
+        for ids, found in aligned:
+            ids = ids.fill_null(NO_ID).to_numpy(zero_copy_only=False)
             document, pairs, times = found.links()
             n_links = np.bincount(document, weights=times, minlength=len(ids)).astype(np.int64)
             groups = found.readable()
@@ -260,8 +267,8 @@ def align_tokens(
                 groups = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
             figures = (ids, np.diff(found.bounds_a), np.diff(found.bounds_b), np.diff(found.groups), n_links)
             waiting.append((figures, groups, document, pairs, times))
-            held += sum(map(len, filter(None, texts)))
-            if held >= BLOCK_CHARS:
+            held += found.n_bytes
+            if held >= BLOCK_BYTES:
                 yield _block(waiting)
                 waiting, held = [], 0
         if waiting:
@@ -319,19 +326,3 @@ def align_tokens(
     left = blocks.drop("pairs", "n_documents").groupBy("block")
     documents_out = left.cogroup(wanted.groupBy("block")).applyInArrow(report, REPORT)
     return documents_out.withColumn("id", F.nullif("id", F.lit(NO_ID))), links.drop("pair")
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str | None]]]:
-    """Ids and texts of at most about ``CHUNK_CHARS`` characters; a longer text comes alone."""
-    for batch in batches:
-        ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)
-        texts = batch.column(1).to_pylist()
-        start = size = 0
-        for i, text in enumerate(texts):
-            length = len(text or "")
-            if size and size + length > CHUNK_CHARS:
-                yield ids[start:i], texts[start:i]
-                start, size = i, 0
-            size += length
-        if start < len(texts):
-            yield ids[start:], texts[start:]

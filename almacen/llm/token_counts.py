@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
@@ -21,36 +21,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almacen.llm.prefilter import keep_possible
+from almacen.llm.token_files import WordTokenizer
+from almacen.llm.word_ids import batches_of, packed
 from almacen.session import stored
 from almacen.sources import fs
 
-#: Characters that are handed to the tokenizer at once; a longer text is handed over alone.
-CHUNK_CHARS = 1 << 19
 COUNTS = "digest binary, n_tokens long, tokenizer string"
 
 
 @lru_cache(2)
-def _counter(definition: bytes, is_json: bool) -> Callable[[list[str]], list[int]]:
+def _counter(definition: bytes, is_json: bool) -> Callable[[pa.Array], np.ndarray]:
     """Counts the tokens of some texts as the tokenizer's own library does."""
     if not is_json:
         processor = sentencepiece.SentencePieceProcessor(model_proto=definition)
-        return lambda texts: [len(ids) for ids in processor.encode(texts, num_threads=1)]
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
-    tokenizer = tokenizers.Tokenizer.from_str(definition.decode())
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda texts: [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > CHUNK_CHARS:
-            yield texts[start:i]
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield texts[start:]
+        return lambda texts: packed(processor.encode(texts.to_pylist(), num_threads=1))[1]
+    try:
+        words = WordTokenizer(definition.decode())
+        return lambda texts: np.diff(words.encode(texts)[1])
+    except ValueError:  # its words influence each other, so texts go to the library whole
+        tokenizer = tokenizers.Tokenizer.from_str(definition.decode())
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return lambda texts: np.array([len(x) for x in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)])
 
 
 def _folds_space(definition: bytes, is_json: bool) -> bool:
@@ -101,8 +93,9 @@ def count_tokens(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted = _counter(definition, is_json)
         for batch in batches:
-            found = [n for part in _chunks(batch.column(1).to_pylist()) for n in counted(part)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["digest", "n_tokens"])
+            for row, texts in batches_of(batch.column(1)):
+                digests = batch.column(0).slice(row, len(texts))
+                yield pa.RecordBatch.from_arrays([digests, pa.array(counted(texts), pa.int64())], ["digest", "n_tokens"])
 
     texts = keep_possible(documents.select(digest.alias("digest"), content.alias("content")), missing, "digest")
     # Equal digests mean equal contents, so any copy will do; partial aggregation drops most before the shuffle.

@@ -16,78 +16,99 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from almacen.llm.word_ids import WordIds, batches_of, packed
 from almacen.sources import fs
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
-#: Words whose ids a task remembers.
-REMEMBERED = 600_000
+#: Words with stops after a letter, and words of letters; İ is none here, because it ends in a combining dot when folded.
+STOPPED = r"[^\x{130}\P{L}][.,]+$"
+LETTERS = r"^[^\x{130}\P{L}]+$"
 
 
 class WordTokenizer:
     """Encodes texts with the tokenizers library, each distinct word once.
 
-    This gives the library's own ids only where a tokenizer treats the parts
-    between white space one by one, which is checked on a sample text.
+    This gives the library's own ids only where a tokenizer drops white space
+    and treats the parts between it one by one, which is checked on a sample text.
     """
 
-    def __init__(self, definition: str, id_bytes: int) -> None:
+    def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         self.tokenizer = Tokenizer.from_str(definition)
-        self.kind = np.dtype(f"u{id_bytes}")
-        if self.tokenizer.get_vocab_size() > 1 << 8 * id_bytes:
-            raise ValueError(f"the vocabulary does not fit in {id_bytes} bytes")
-        self.known: dict[str, bytes] = {}
-        sample = "Zwei Wörter,\n\n don't  split-them é 12345 <|endoftext|> ok"
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.ends_word = np.array([(name or "").endswith("</w>") for name in names])
+        self.words = WordIds(self._encode_new, keeps_space=False)
+        if not self.ends_word.any():
+            raise ValueError("the vocabulary does not mark the ends of words")
+        sample = "Zwei  Wörter,\n\n don't  split-them é 12345 <|endoftext|> ok"
         whole = self.tokenizer.encode(sample, add_special_tokens=False).ids
-        if whole != np.frombuffer(b"".join(self.encode([sample])), dtype=self.kind).tolist():
+        if whole != self.encode(pa.array([sample]))[0].tolist():
             raise ValueError("the tokenizer does not encode words one by one")
 
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """The word in lower case and the full stops or commas after its last letter.
-
-        A word with a marker stays whole: only in its own case is it a special token.
-        """
-        if "<|" in word:
-            return word, ""
-        stem = word.rstrip(".,")
-        if not stem or not stem[-1].lower().isalpha():  # İ ends in a combining dot when folded
-            stem = word
-        return stem.lower() if stem.isascii() else stem, word[len(stem) :]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as consecutive integers of ``kind``."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split).difference(self.known)
-        # Stops after a letter are tokens of their own, and case is folded, so most new words reduce to known ones.
-        parts = {word: self._parts(word) for word in new}
-        missing = list({part for pair in parts.values() for part in pair if part not in self.known})
-        for part, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False), strict=True):
-            self.known[part] = array(self.kind.char, found.ids).tobytes()
-        for word, (stem, stops) in parts.items():
-            self.known[word] = self.known[stem] + self.known[stops]
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+    def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        stopped = pc.match_substring_regex(words, STOPPED)
+        letters = pc.match_substring_regex(words, LETTERS)
+        others = words.filter(pc.invert(pc.or_(stopped, letters))).to_pylist()
+        kinds = [
+            (stopped, self._from_parts(words.filter(stopped))),
+            (letters, self._joined(words.filter(letters))),
+            (pc.invert(pc.or_(stopped, letters)), packed(x.ids for x in self._encoded(others))),
+        ]
+        sizes = np.zeros(len(words), dtype=np.int64)
+        masks = [mask.to_numpy(zero_copy_only=False) for mask, _ in kinds]
+        for mask, (_, (_, some)) in zip(masks, kinds, strict=True):
+            sizes[mask] = some
+        out = np.zeros(sizes.sum(), dtype=np.int32)
+        for mask, (_, (ids, _)) in zip(masks, kinds, strict=True):
+            out[np.repeat(mask, sizes)] = ids
+        return out, sizes
+
+    def _encoded(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+    def _from_parts(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Stops after a word's last letter are tokens of their own, so the rest of the word is often known."""
+        if not len(words):
+            return packed([])
+        parts = pa.concat_arrays([pc.utf8_rtrim(words, ".,"), pc.replace_substring_regex(words, r"(?s)^.*?([.,]*)$", r"\1")])
+        coded = parts.dictionary_encode()
+        place = self.words.places(coded.dictionary)[coded.indices.to_numpy()]
+        ids, sizes = self.words.gather(place.reshape(2, -1).T.ravel())
+        return ids, sizes.reshape(-1, 2).sum(axis=1)
+
+    def _joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters go to the library as one text; the tokens that end a word part their ids again."""
+        if not len(words):
+            return packed([])
+        ids = np.array(self._encoded([" ".join(words.to_pylist())])[0].ids, dtype=np.int32)
+        return ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and where each text's begin."""
+        # A marker such as <|endoftext|> is a special token only in its own case.
+        marked = pc.match_substring(texts, "<|")
+        return self.words.encode(pc.replace_substring(pc.if_else(marked, texts, pc.ascii_lower(texts)), "\n", " "))
 
 
 @lru_cache(2)
-def _tokenizer(definition: str, id_bytes: int) -> WordTokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
-    return WordTokenizer(definition, id_bytes)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    return WordTokenizer(definition)
 
 
 def encode_words(
@@ -107,14 +128,22 @@ def encode_words(
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
 
+    kind = np.dtype(f"u{id_bytes}")
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition, id_bytes)
-        end = np.array([end_id], dtype=tokenizer.kind).tobytes()
+        tokenizer = word_tokenizer(definition)
+        if max(end_id, tokenizer.tokenizer.get_vocab_size() - 1) >= 1 << 8 * id_bytes:
+            raise ValueError(f"the vocabulary does not fit in {id_bytes} bytes")
         for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                part = batch.slice(i, 1000)
-                ids = [x + end for x in tokenizer.encode(part.column(1).to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
+            for row, texts in batches_of(batch.column(1)):
+                ids, bounds = tokenizer.encode(texts)
+                # The end id follows the last id of every text.
+                ended = np.insert(ids, bounds[1:], end_id).astype(kind).tobytes()
+                offsets = (bounds + np.arange(len(bounds))) * id_bytes
+                packed = pa.Array.from_buffers(
+                    pa.large_binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ended)]
+                )
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), packed.cast(pa.binary())], ["id", "ids"])
 
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -10,15 +10,18 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from almacen.llm import conversation_trie as trie
 from almacen.llm import token_alignment as alignment
-from almacen.llm import token_counts
+from almacen.llm import word_ids
 from almacen.llm.jobs import conversation_trie_report, tokenizer_file
+from almacen.llm.piece_tokens import PieceEncoder
 from almacen.llm.token_counts import count_tokens
+from almacen.llm.token_files import WordTokenizer
 
 ODD = [
     (None, "no id"), (1, None), (2, ""), (3, " \t\n"), (4, "One  two\nthree"), (5, "One two three"), (5, "One two three"),
@@ -64,9 +67,28 @@ def test_stored_counts_are_used_and_extended(spark):
     assert other.filter("n_tokens >= 1000").isEmpty()
 
 
-def test_long_texts_are_counted_alone():
-    texts = ["a" * (token_counts.CHUNK_CHARS + 1), "b", "", "c" * token_counts.CHUNK_CHARS]
-    assert [list(map(len, part)) for part in token_counts._chunks(texts)] == [[len(texts[0])], [1, 0], [len(texts[3])]]
+def test_texts_are_encoded_as_by_the_libraries(monkeypatch):
+    """With so little memory that words are forgotten and met again."""
+    monkeypatch.setattr(word_ids, "REMEMBERED_BYTES", 2000)
+    rng = random.Random(4)
+    parts = ["a", "B", "é", "É", "İ", "ß", ".", ",", "'s", " ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u3000", "\u0301", "12", "x.", "y,.",
+             "<|endoftext|>", "<|EndOfText|>", "<|", "日", "😀", "Σ", "\x00", "\x85", "-", "K", "▁", " the", " of", "②"]
+    texts = [t or "" for _, t in ODD] + ["".join(rng.choice(parts) for _ in range(rng.randrange(14))) for _ in range(4000)]
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as a, open(tokenizer_file("piece_bpe_32k.model"), "rb") as b:
+        words, pieces = WordTokenizer(a.read()), PieceEncoder(b.read())
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as a:
+        pair = alignment.TokenPair(a.read(), pieces.processor.serialized_model_proto())
+    library = [
+        (words.encode, lambda t: words.tokenizer.encode(t, add_special_tokens=False).ids),
+        (pieces.encode_texts, pieces.processor.encode),
+        (pair.words_a.encode, lambda t: pair.a.encode(" " + t, add_special_tokens=False).ids),
+        (pair.words_b.encode, pair.b.encode),
+    ]
+    for encode, whole in library:
+        for i in range(0, len(texts), 500):
+            ids, bounds = encode(pa.array(texts[i : i + 500]))
+            for n, text in enumerate(texts[i : i + 500]):
+                assert ids[bounds[n] : bounds[n + 1]].tolist() == whole(text), repr(text)
 
 
 def plain_groups(pair, text):
