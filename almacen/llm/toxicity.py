@@ -10,15 +10,17 @@ passage, so traces spread over a very long clean text do not add up.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almacen.llm.text import mix
+from almacen.session import stored
 
 LENGTHS = (4, 6, 8)
 #: Bits of a hash that a first, quick look uses; whatever it lets through is compared in full.
@@ -29,6 +31,8 @@ LEAST_TEXTS = 10
 LEAST_G = 30.0
 #: Labelled texts of each class that the model is fitted on at most; they are chosen by a hash of the id.
 SAMPLE_ROWS = 5_000
+#: Parts in which the sample is counted.
+PARTS = 8
 THRESHOLD = 0.3
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -91,49 +95,43 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(odds, -40, 40))))
 
 
-def _count(texts: list[str | None], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of at least ``LEAST_TEXTS`` texts, sorted, and how many texts of each class have them.
+def _frequent(texts: Iterable[str | None], least: int) -> np.ndarray:
+    """The n-grams that at least ``least`` of the texts have, sorted.
 
     A first pass counts texts per slot.  No n-gram is in more texts than its
     slot, so the second pass keeps only those of full slots, and memory does
     not grow with the many that occur once.
     """
     shift = np.uint64(64 - COUNT_BITS)
-    per_slot = np.zeros(1 << COUNT_BITS, dtype=np.int32)
+    per_slot = np.zeros(1 << COUNT_BITS, dtype=np.uint16)
     for text in texts:
-        per_slot[_distinct([part >> shift for part in grams(text)])[0]] += 1
-    full = per_slot >= LEAST_TEXTS
-    names, counts = np.zeros(0, dtype=np.uint64), np.zeros((2, 0), dtype=np.int64)
-    waiting: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
-    size = 0
-    for i, text in enumerate(texts):
-        held, _ = _distinct([part[full[part >> shift]] for part in grams(text)])
-        waiting[int(toxic[i])].append(held)
-        size += len(held)
-        if size > 1 << 22 or i == len(texts) - 1:
-            found = [_distinct(part) for part in waiting]
-            merged, _ = _distinct([names, found[0][0], found[1][0]])
-            total = np.zeros((2, len(merged)), dtype=np.int64)
-            total[:, np.searchsorted(merged, names)] = counts
-            for label, (some, n) in enumerate(found):
-                total[label, np.searchsorted(merged, some)] += n
-            names, counts, waiting, size = merged, total, ([], []), 0
-    enough = counts.sum(axis=0) >= LEAST_TEXTS
-    return names[enough], counts[:, enough]
-
-
-def fit(texts: list[str | None], toxic: np.ndarray, toxic_share: float, rounds: int = 150) -> ToxicityModel:
-    """Fit the model; ``toxic_share`` is the share of toxic texts where the scores will be used."""
-    names, counts = _count(texts, toxic)
+        slots = _distinct([part >> shift for part in grams(text)])[0]
+        per_slot[slots] = np.minimum(per_slot[slots], 65_534) + 1
+    full = per_slot >= least
+    names, counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    waiting, size = [names], 0
+    for text in chain(texts, [None]):
+        waiting.append(_distinct([part[full[part >> shift]] for part in grams(text)])[0])
+        size += len(waiting[-1])
+        if size > 1 << 21 or text is None:
+            found, n = _distinct(waiting)
+            merged, _ = _distinct([names, found])
+            total = np.zeros(len(merged), dtype=np.int64)
+            total[np.searchsorted(merged, names)] = counts
+            total[np.searchsorted(merged, found)] += n
+            names, counts, waiting, size = merged, total, [], 0
+    return names[counts >= least]
+
+
+def fit(held: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, toxic_share: float, rounds: int = 400) -> tuple[np.ndarray, float]:
+    """Weights of the telling n-grams and the intercept, given which of them each text has.
+
+    ``ratio`` are the n-grams' log-count ratios and ``toxic_share`` the share
+    of toxic texts where the scores will be used.
+    """
     n = np.bincount(toxic.astype(np.int64), minlength=2)
-    ratio = np.log((counts[1] + 1) / (n[1] + 2)) - np.log((counts[0] + 1) / (n[0] + 2))
-    expected = counts.sum(axis=0) * n[:, None] / max(1, n.sum())
-    surprise = 2 * (counts * np.log(np.maximum(counts, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
-    telling = (ratio >= 1) & (surprise >= LEAST_G)
-    table, ratio = GramTable(names[telling]), ratio[telling]
-    held = [table.places(np.concatenate(list(grams(text)))) for text in texts]
     row = np.repeat(np.arange(len(held)), [len(s) for s in held])
-    column = np.concatenate([*held, np.zeros(0, np.int64)])
+    column = np.concatenate([*held, np.zeros(0, np.int64)]).astype(np.int64)
     value = ratio[column]
     weight, bias = np.zeros(len(ratio)), 0.0
     balance = np.where(toxic, 0.5 / max(1, n[1]), 0.5 / max(1, n[0]))
@@ -141,20 +139,48 @@ def fit(texts: list[str | None], toxic: np.ndarray, toxic_share: float, rounds:
     for _ in range(rounds):
         odds = bias + np.bincount(row, weights=weight[column] * value, minlength=len(held))
         error = balance * (1 / (1 + np.exp(-np.clip(odds, -40, 40))) - toxic)
-        slope = np.bincount(column, weights=error[row] * value, minlength=len(ratio)) + 4e-3 * weight
+        slope = np.bincount(column, weights=error[row] * value, minlength=len(ratio)) + 1e-3 * weight
         squares += slope**2
         bias_squares += error.sum() ** 2
         weight = np.maximum(0, weight - 0.1 * slope / np.sqrt(squares))
         bias -= 0.1 * error.sum() / np.sqrt(bias_squares)
     share = min(max(toxic_share, 1e-6), 1 - 1e-6)
-    return ToxicityModel(table, weight * ratio, float(bias + np.log(share / (1 - share))))
+    return weight * ratio, float(bias + np.log(share / (1 - share)))
+
+
+def _counted(sample: DataFrame, table: GramTable, n: dict[bool, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Of the n-grams in ``table``, the places of those that tell toxic texts from others, and their log-count ratios."""
+    shared = sample.sparkSession.sparkContext.broadcast(table)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, len(shared.value.names)), dtype=np.int64)
+        for batch in batches:
+            for text, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                counts[int(toxic), shared.value.places(np.concatenate(list(grams(text))))] += 1
+        place = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(place), *(pa.array(c[place]) for c in counts)], ["place", "clean", "toxic"])
+
+    totals = sample.mapInArrow(count, "place long, clean long, toxic long").groupBy("place").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
+    )
+    both = F.col("clean") + F.col("toxic")
+    ratio = F.log((F.col("toxic") + 1) / (n[True] + 2)) - F.log((F.col("clean") + 1) / (n[False] + 2))
+
+    def surprise(label: str, size: int) -> Column:
+        return F.col(label) * F.log(F.greatest(label, F.lit(1)) / (both * (size / sum(n.values()))))
+
+    telling = (both >= LEAST_TEXTS) & (ratio >= 1) & (2 * (surprise("clean", n[False]) + surprise("toxic", n[True])) >= LEAST_G)
+    found = totals.filter(telling).select("place", ratio.alias("ratio")).orderBy("place").toPandas()
+    return found["place"].to_numpy(np.int64), found["ratio"].to_numpy(np.float64)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit the model on the documents that ``labels`` marks as toxic (1) or not (0).
 
     At most ``rows`` texts of each class are used.  Rows without an id or a
-    label are ignored.  Without labels every text gets a score near 0.
+    label are ignored.  Without texts of both classes every text gets a score near 0.
+    N-grams are counted where the texts are; the caller's process receives
+    the telling ones and which of them each text has.
     """
     marks = labels.select(F.col(id_column).alias("id"), "toxic")
     # Only ids are sampled first, so no more texts than needed are moved.
@@ -165,8 +191,35 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
         part = known.filter(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(rows)
         chosen = part if chosen is None else chosen.union(part)
     texts = documents.select(F.col(id_column).alias("id"), "text").join(F.broadcast(chosen), "id")
-    found = texts.orderBy(F.xxhash64("id"), "id").select("text", "toxic").toPandas()
-    return fit(found["text"].to_list(), found["toxic"].to_numpy().astype(bool), share)
+    sample = stored(
+        texts.select("text", F.col("toxic").cast("boolean").alias("toxic"), "id").repartition(PARTS, F.xxhash64("id", F.lit(1))),
+        "toxicity-sample",
+    ).select("text", "toxic")
+    n = {False: 0, True: 0} | {row[0]: row[1] for row in sample.groupBy("toxic").count().collect()}
+    if not n[True] or not n[False]:
+        return ToxicityModel(GramTable(np.zeros(0, np.uint64)), np.zeros(0), -10.0)
+    # No n-gram in fewer toxic texts can reach the G-test's limit, and one in so many is in its share of them in some part.
+    least = int(np.ceil(LEAST_G / 2 / np.log(sum(n.values()) / n[True]) / PARTS))
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _frequent([text or "" for batch in batches for text in batch.column(0).to_pylist()], least)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["gram"])
+
+    toxic_parts = sample.filter("toxic").select("text")
+    grams_found = toxic_parts.mapInArrow(frequent, "gram long").distinct().toPandas()["gram"].to_numpy(np.int64)
+    names = np.sort(grams_found.view(np.uint64))
+    place, ratio = _counted(sample, GramTable(names), n)
+    table = GramTable(names[place])
+    shared = documents.sparkSession.sparkContext.broadcast(table)
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [shared.value.places(np.concatenate(list(grams(text)))) for text in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(held, pa.list_(pa.int64()))], ["toxic", "held"])
+
+    found = sample.mapInArrow(look, "toxic boolean, held array<long>").orderBy("toxic", "held").toPandas()
+    weights, intercept = fit(list(found["held"]), found["toxic"].to_numpy(bool), ratio, share)
+    return ToxicityModel(table, weights, intercept)
 
 
 def toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text", score_column: str = "toxicity") -> DataFrame:

@@ -8,6 +8,8 @@ records byte for byte, so a payload that many pages share costs its size once.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,25 +34,30 @@ def page_records(
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
+    archived_at: datetime | None = None,
 ) -> DataFrame:
-    """A WARC record per page: ``record_id``, ``header``, ``address`` and ``payload``.
+    """A WARC record per page: ``record_id``, ``header``, ``address``, ``payload_bytes`` and ``payload``.
+
+    ``archived_at`` is the date of all records, now by default.
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` the one
     with the smallest id is the response and the others revisit it.  A null
     html is an empty payload, a null url an empty target, and line breaks in
     a url are percent-encoded.  A page without an id is never revisited.
     """
+    moment = (archived_at or datetime.now(UTC)).astimezone(UTC)
     payload = F.encode(F.coalesce(F.col(html_column), F.lit("")), "UTF-8")
     hashed = pages.select(
         F.col(id_column).alias("record_id"),
         F.coalesce(F.col(url_column), F.lit("")).alias("url"),
         payload.alias("payload"),
+        F.octet_length(payload).cast("long").alias("payload_bytes"),
         F.sha2(payload, 256).alias("address"),
         sha1_base32(payload).alias("digest"),
     )
     # Grouping reads only digests and lengths; a common payload is one row per task.
     first = (
-        hashed.filter(F.length("payload") >= min_revisit_bytes)
+        hashed.filter(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy("address")
         .agg(F.min("record_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
         .filter("copies > 1")
@@ -61,22 +68,22 @@ def page_records(
     header = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), identity,
+        F.lit(f"\r\nWARC-Date: {moment:%Y-%m-%dT%H:%M:%SZ}"),
         F.lit("\r\nWARC-Target-URI: "), url,
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.when(revisit, F.concat(
             F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
             F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first_id").cast("string"), F.lit(">\r\nContent-Length: 0"),
-        )).otherwise(F.concat(F.lit("\r\nContent-Length: "), F.length("payload").cast("string"))),
+        )).otherwise(F.concat(F.lit("\r\nContent-Length: "), F.col("payload_bytes").cast("string"))),
         F.lit("\r\n\r\n"),
     )
-    return hashed.join(first, "address", "left").select("record_id", header.alias("header"), "address", "payload")
+    return hashed.join(first, "address", "left").select("record_id", header.alias("header"), "address", "payload_bytes", "payload")
 
 
 def write_archive(records: DataFrame, folder: str) -> None:
     """Write records to a new archive in ``folder``; each distinct payload is stored once."""
-    records.select("record_id", "header", "address", F.length("payload").cast("long").alias("payload_bytes")).write.parquet(
-        fs.join(folder, "records")
-    )
+    # Without the payload column, only lengths and digests pass through the joins behind the headers.
+    records.select("record_id", "header", "address", "payload_bytes").write.parquet(fs.join(folder, "records"))
     # Equal addresses mean equal bytes, so any copy will do; partial aggregation drops most before the shuffle.
     records.groupBy("address").agg(F.first("payload").alias("payload")).write.parquet(fs.join(folder, "payloads"))
 
@@ -101,6 +108,6 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         "payload",
         F.when(kind == "response", F.col("payload")).otherwise(F.lit(b"")).alias("block"),
         kind.alias("record_type"),
-        F.regexp_extract("header", r"WARC-Payload-Digest: sha1:(\w+)", 1).alias("payload_digest"),
+        F.regexp_extract("header", r"\r\nWARC-Payload-Digest: sha1:(\w+)", 1).alias("payload_digest"),
         F.when(refers_to != "", refers_to).alias("refers_to"),
     )

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
@@ -24,7 +25,7 @@ from almacen.llm.prefilter import keep_possible
 from almacen.llm.shards import lookup_table, place_on_shards
 from almacen.llm.stages import cut_benchmark_passages, drop_near_copies
 from almacen.llm.token_files import SequenceReader, encode_words, read_token_files, write_token_files
-from almacen.llm.toxicity import fit, fit_toxicity, toxicity
+from almacen.llm.toxicity import fit_toxicity, toxicity
 from almacen.llm.web_archive import page_records, read_archive, write_archive
 
 ODD = [(None, "no id"), (1, None), (2, ""), (3, " \t\n"), (4, "One"), (5, "one"), (5, "one"), (6, "é" * 300), (7, "x" * 5000)]
@@ -147,17 +148,36 @@ def test_token_files_round_trip(spark, varied, tmp_path):
     assert len(reader.sequence(0)[0]) == len(reader.sequence(0)[1]) == 64
 
 
-def test_archive_round_trip(spark, tmp_path):
-    pages = [(1, "http://a/", "<p>x"), (2, "http://b/\r\n", "<p>x"), (3, None, None), (4, "http://c/", ""), (5, "http://d/", "é")]
-    write_archive(page_records(spark.createDataFrame(pages, "page_id long, url string, html string")), str(tmp_path / "a"))
+ARCHIVED = datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC)
+
+
+@pytest.mark.parametrize("smallest", [0, 3])
+def test_archive_matches_plain_grouping(spark, tmp_path, smallest):
+    # One url holds what looks like header lines.
+    pages = [(1, "http://a/", "<p>x"), (2, "http://b/\r\nWARC-Payload-Digest: sha1:FAKE", "<p>x"), (3, None, None), (4, "http://c/", ""),
+             (5, "http://a/?q=WARC-Payload-Digest: sha1:FAKE WARC-Refers-To: <urn:page:9>", "é"), (6, "http://d/", "é"), (None, "u", "<p>x"), (9, "x", "y" * 9000)]
+    frame = spark.createDataFrame([(*p, "kept") for p in pages], "page_id long, url string, html string, address string")
+    write_archive(page_records(frame, min_revisit_bytes=smallest, archived_at=ARCHIVED), str(tmp_path / "a"))
     found = {r.record_id: r for r in read_archive(spark, str(tmp_path / "a")).collect()}
-    assert {i: (r.record_type, r.refers_to) for i, r in found.items()} == {
-        1: ("response", None), 2: ("revisit", "1"), 3: ("response", None), 4: ("revisit", "3"), 5: ("response", None)}
-    for i, _, html in pages:
+    assert len(found) == len(pages)
+    for i, url, html in pages:
         data = (html or "").encode()
-        assert bytes(found[i].payload) == data
-        assert found[i].payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
-    assert spark.read.parquet(str(tmp_path / "a" / "payloads")).count() == 3
+        first = min(j for j, _, h in pages if j is not None and (h or "") == (html or ""))
+        revisit = first != i and len(data) >= smallest
+        row = found[i]
+        digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
+        assert (bytes(row.payload), row.payload_digest) == (data, digest)
+        assert (row.record_type, row.refers_to) == (("revisit", str(first)) if revisit else ("response", None))
+        lines = row.header.split("\r\n")
+        assert lines[0] == "WARC/1.1" and lines[-2:] == ["", ""] and "WARC-Date: 2024-05-06T07:08:09Z" in lines
+        assert f"Content-Length: {0 if revisit else len(data)}" in lines and len(bytes(row.block)) == (0 if revisit else len(data))
+        assert "WARC-Target-URI: " + (url or "").replace("\r", "%0D").replace("\n", "%0A") in lines
+    assert spark.read.parquet(str(tmp_path / "a" / "payloads")).count() == len({html or "" for _, _, html in pages})
+
+
+def test_archive_of_nothing(spark, tmp_path):
+    write_archive(page_records(spark.createDataFrame([], "page_id long, url string, html string")), str(tmp_path / "a"))
+    assert read_archive(spark, str(tmp_path / "a")).isEmpty()
 
 
 def test_shards_are_even_and_stable(spark):
@@ -195,7 +215,7 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([(r.toxicity >= 0.3) == (r.doc_id % 5 == 0) for r in held_out]) > 0.97 and len(scored) == 602
 
 
-def test_toxicity_of_very_long_texts():
+def test_toxicity_of_very_long_texts(spark):
     rng = random.Random(3)
     words = ["".join(rng.choice("abcdefghiklmnorst") for _ in range(rng.randrange(2, 9))) for _ in range(3000)]
     insults = ["zonkish", "quimbert", "vuxward"]  # invented for this test
@@ -204,7 +224,9 @@ def test_toxicity_of_very_long_texts():
         return " ".join(rng.choice(words) for _ in range(n))
 
     toxic = np.arange(1000) % 5 == 0
-    model = fit([f"{prose(100)} {rng.choice(insults) if bad else ''} {prose(100)}" for bad in toxic], toxic, 0.2)
+    rows = [(i, f"{prose(100)} {rng.choice(insults) if bad else ''} {prose(100)}") for i, bad in enumerate(toxic)]
+    labels = spark.createDataFrame([(i, int(bad)) for i, bad in enumerate(toxic)], "doc_id long, toxic int")
+    model = fit_toxicity(texts(spark, rows), labels)
     for n in (10_000, 200_000):
         text = prose(n)
         assert model.score(text) < 0.3
