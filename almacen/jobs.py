@@ -22,6 +22,7 @@ from almacen.plans import (
     products,
     quality,
     sales_analysis,
+    star,
     warehouse,
     wide,
 )
@@ -445,6 +446,16 @@ def stream_order_payment_match(spark: SparkSession, raw_dir: str) -> DataFrame:
     return streams.stream_order_payment_match(spark, raw_dir)
 
 
+def refresh_documented_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the star schema of the data dictionary; rows and null references per table."""
+    return star.refresh_documented_warehouse(spark, raw_dir)
+
+
+def incremental_surrogate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The lasting surrogate key of every customer, product, store, address, channel and province."""
+    return streams.incremental_surrogate_keys(spark, raw_dir)
+
+
 def incremental_order_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and lines appended to their facts as they arrive; returns the line fact."""
     return streams.incremental_order_load(spark, raw_dir)

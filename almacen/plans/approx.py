@@ -72,7 +72,7 @@ def sample_orders_for_audit(raw: RawCatalog, fraction: float = 0.01, seed: int |
     headers = parsed_headers(raw["sales_order"]).where(
         status_in_set(F.col("status"), VALID_STATUSES) & F.col("order_at").isNotNull() & F.col("order_id").isNotNull()
     )
-    first = headers.groupBy("order_id").agg(F.min_by(F.struct("year_month", "channel_id"), "order_at").alias("s"))
+    first = headers.groupBy("order_id").agg(F.min_by(F.struct("year_month", "channel_id"), F.struct("order_at", "channel_id")).alias("s"))
     population = first.select(
         "order_id",
         F.col("s.year_month").alias("year_month"),

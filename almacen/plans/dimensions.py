@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almacen.functions.timestamps import (
@@ -173,10 +173,7 @@ def calendar_days(orders: DataFrame | None) -> DataFrame:
             F.when(both, end).otherwise(F.lit(last)).alias("e"),
         )
     else:
-        spark = orders.sparkSession if orders is not None else None
-        if spark is None:
-            raise ValueError("a calendar needs an orders table or a session")
-        bounds = spark.range(1).select(F.lit(first).alias("s"), F.lit(last).alias("e"))
+        bounds = SparkSession.active().range(1).select(F.lit(first).alias("s"), F.lit(last).alias("e"))
     return bounds.select(F.explode(F.sequence("s", "e", F.expr("INTERVAL 1 DAY"))).alias("date"))
 
 

@@ -274,5 +274,3 @@ SELECT payment_id, order_id AS order_bk, {_sql_date_key('paid_at')} AS paid_date
 FACT_SHIPMENT_CONFORMED_SQL = f"""
 SELECT shipment_id, order_id AS order_bk, carrier, tracking_number, {_sql_date_key('shipped_at')} AS shipped_date_sk,
        {_sql_date_key('delivered_at')} AS delivered_date_sk, delivered_at IS NOT NULL AS is_delivered FROM shipment"""
-
-FACT_WEB_SESSION_SQL = "SELECT session_id, customer_id, started_at, ended_at, source, device FROM web_session"

@@ -164,8 +164,8 @@ def address_standardization(raw: RawCatalog) -> DataFrame:
     postal = F.upper(strip_outer_space(F.col("postal_code")))
     kind = (
         F.when(postal.isNull() | (postal == ""), F.lit("missing"))
-        .when(postal.rlike(r"^[0-9]{4}$"), F.lit("numeric"))
-        .when(postal.rlike(r"^[A-Z][0-9]{4}[A-Z]{3}$"), F.lit("lettered"))
+        .when(postal.rlike(r"^[0-9]{4}\z"), F.lit("numeric"))
+        .when(postal.rlike(r"^[A-Z][0-9]{4}[A-Z]{3}\z"), F.lit("lettered"))
         .otherwise(F.lit("invalid"))
     )
     known = provinces.withColumn("province_known", F.lit(True))

@@ -27,6 +27,7 @@ from almacen.plans import customers, dimensions, facts, quality, wide
 from almacen.sources import fs
 from almacen.sources.catalog import RawCatalog
 from almacen.sources.schemas import RAW_SCHEMAS
+from almacen.sources.versions import Load, WarehouseVersions
 from almacen.sources.writers import Publication, publish_table, read_table, warehouse_dir
 
 WIDE_TABLE = "wide_sales_table"
@@ -72,10 +73,10 @@ def count_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
     """Row counts and checksums of lazily built tables, as one union of aggregates (nothing is written).
 
     The checksum reads every column, so each value is parsed and every check
-    runs; it does not depend on the order of the rows.
+    runs; it notices repeated rows and does not depend on the order of the rows.
     """
     frames = [
-        df.agg(F.count(F.lit(1)).alias("row_count"), F.bit_xor(F.xxhash64(*df.columns)).alias("checksum")).select(
+        df.agg(F.count(F.lit(1)).alias("row_count"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("checksum")).select(
             F.lit(name).alias("table_name"), "row_count", "checksum"
         )
         for name, df in tables.items()
@@ -83,11 +84,10 @@ def count_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _refresh(
-    spark: SparkSession, raw: RawCatalog, tables: Mapping[str, DataFrame], out_dir: str | None, with_wide: bool
-) -> DataFrame:
-    """Stage ``tables`` (and the wide table built from the staged facts), check, then publish."""
-    publication = Publication(spark, warehouse_dir(spark, out_dir))
+def _stage(
+    publication: Publication | Load, spark: SparkSession, raw: RawCatalog, tables: Mapping[str, DataFrame], with_wide: bool
+) -> None:
+    """Write ``tables`` (and the wide table built from the staged facts) where readers do not see them, and check them."""
     for name, df in tables.items():
         publication.stage(name, df)
     staged = {name: spark.read.parquet(path) for name, path in publication.staged.items()}
@@ -98,11 +98,38 @@ def _refresh(
             raw, header=staged.get("fact_sales_order"), lines=staged.get("fact_sales_order_item")
         )
         publication.stage(WIDE_TABLE, table)
-        if "fact_sales_order_item" not in staged:
-            facts.fact_sales_order_item(raw)
+
+
+def _refresh(
+    spark: SparkSession, raw: RawCatalog, tables: Mapping[str, DataFrame], out_dir: str | None, with_wide: bool
+) -> DataFrame:
+    """Stage ``tables`` (and the wide table), check, then publish."""
+    publication = Publication(spark, warehouse_dir(spark, out_dir))
+    _stage(publication, spark, raw, tables, with_wide)
     return _row_counts(spark, publication.commit())
 
 
+def publish_warehouse(versions: WarehouseVersions, raw: RawCatalog) -> dict[str, str]:
+    """Build all dimensions, facts and the wide table, and publish them as one version.
+
+    Returns the path of each table.  A load that fails or stops leaves the
+    current version in place.
+    """
+    load = versions.load()
+    _stage(load, versions.spark, raw, build_dimensions(raw) | build_facts(raw), with_wide=True)
+    return load.commit()
+
+
+def version_row_counts(versions: WarehouseVersions) -> DataFrame:
+    """``version`` (previous or current), ``table_name`` and the rows read back from that version."""
+    counts = [
+        _row_counts(versions.spark, versions.paths(version)).select(F.lit(version).alias("version"), "table_name", "row_count")
+        for version in ("previous", "current")
+        if versions.paths(version)
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def refresh_dimensions(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the six dimension tables only."""
     raw = RawCatalog.from_folder(spark, raw_dir)

@@ -6,6 +6,8 @@ stores), which is why they go through the JVM rather than ``os``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -46,6 +48,38 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    fs, p = _path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all; an existing file is an error."""
+    fs, p = _path(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    # A name that starts with a dot is no finished file.
+    unfinished = p.getParent().suffix(f"/.{uuid.uuid4().hex}")
+    stream = fs.create(unfinished, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if not fs.rename(unfinished, p):
+        raise FileExistsError(path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    fs, p = _path(spark, path)
+    fs.delete(p, True)
+
+
 def join(*parts: str) -> str:
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [r.strip("/") for r in rest])

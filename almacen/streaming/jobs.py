@@ -23,6 +23,7 @@ from almacen.plans.orders import LINE_COLUMNS, VALID_LINES_SQL, VALID_STATUSES,
 from almacen.sources import fs
 from almacen.streaming.sources import job_locations, stream_raw_table
 from almacen.streaming.state import VersionedTable
+from almacen.streaming.surrogate_keys import KeyTable
 
 
 def _run(query_builder, checkpoint: str):
@@ -241,6 +242,36 @@ def incremental_order_load(
     return spark.read.parquet(fs.join(output, "fact_sales_order_item"))
 
 
+#: The natural id of each dimension: (raw table, id column).
+DIMENSION_IDS = {
+    "customer": ("shopper", "customer_id"),
+    "product": ("product", "product_id"),
+    "store": ("retail_store", "store_id"),
+    "address": ("address", "address_id"),
+    "channel": ("sales_channel", "channel_id"),
+    "province": ("province", "province_id"),
+}
+
+
+def incremental_surrogate_keys(
+    spark: SparkSession, raw_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The lasting surrogate key of every natural id, extended by the ids that arrived since the last run.
+
+    Keys number the ids of a dimension 1..N; see :mod:`almacen.streaming.surrogate_keys`.
+    """
+    checkpoint, output = job_locations(spark, "incremental_surrogate_keys", raw_dir, out_dir)
+    keys = KeyTable(spark, fs.join(output, "keys"))
+    arriving = None
+    for dimension, (table, column) in DIMENSION_IDS.items():
+        ids = stream_raw_table(spark, raw_dir, table, max_files_per_trigger).select(
+            F.lit(dimension).alias("dimension"), F.col(column).cast("bigint").alias("business_key")
+        )
+        arriving = ids if arriving is None else arriving.unionByName(ids)
+    _run(arriving.writeStream.foreachBatch(lambda batch, _: keys.add(batch)), checkpoint)
+    return keys.read()
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): what each stream must equal once its input is consumed.
 
