@@ -21,6 +21,7 @@ from almacen.plans import (
     operations,
     products,
     quality,
+    recommendations,
     sales_analysis,
     star,
     warehouse,
@@ -446,6 +447,11 @@ def stream_order_payment_match(spark: SparkSession, raw_dir: str) -> DataFrame:
     return streams.stream_order_payment_match(spark, raw_dir)
 
 
+def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ten products for each customer that they have not bought yet."""
+    return recommendations.product_recommendations(_raw(spark, raw_dir, "sales_order", "sales_order_item", "product"))
+
+
 def refresh_documented_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the star schema of the data dictionary; rows and null references per table."""
     return star.refresh_documented_warehouse(spark, raw_dir)
