@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of words and ids that a task remembers; beyond them it forgets the half not used for longest.
-REMEMBERED_BYTES = 40 << 20
+REMEMBERED_BYTES = 32 << 20
 #: Bytes of text that are handled at once; a longer text is handled alone.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 #: White space, and the sign that SentencePiece writes for a blank.
 _SPACE = r"[\s\v\x{85}\x{2581}\p{Z}]"
