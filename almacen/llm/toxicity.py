@@ -123,15 +123,17 @@ def _frequent(texts: Iterable[str | None], least: int) -> np.ndarray:
     return names[counts >= least]
 
 
-def fit(held: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, toxic_share: float, rounds: int = 400) -> tuple[np.ndarray, float]:
-    """Weights of the telling n-grams and the intercept, given which of them each text has.
+def fit(
+    column: np.ndarray, held: np.ndarray, toxic: np.ndarray, ratio: np.ndarray, toxic_share: float, rounds: int = 400
+) -> tuple[np.ndarray, float]:
+    """Weights of the telling n-grams and the intercept.
 
-    ``ratio`` are the n-grams' log-count ratios and ``toxic_share`` the share
+    ``column`` has the places of each text's n-grams, text after text, and
+    ``held`` how many each text has.  ``ratio`` are the n-grams' log-count ratios and ``toxic_share`` the share
     of toxic texts where the scores will be used.
     """
     n = np.bincount(toxic.astype(np.int64), minlength=2)
-    row = np.repeat(np.arange(len(held)), [len(s) for s in held])
-    column = np.concatenate([*held, np.zeros(0, np.int64)]).astype(np.int64)
+    row = np.repeat(np.arange(len(held)), held)
     value = ratio[column]
     weight, bias = np.zeros(len(ratio)), 0.0
     balance = np.where(toxic, 0.5 / max(1, n[1]), 0.5 / max(1, n[0]))
@@ -170,8 +172,8 @@ def _counted(sample: DataFrame, table: GramTable, n: dict[bool, int]) -> tuple[n
         return F.col(label) * F.log(F.greatest(label, F.lit(1)) / (both * (size / sum(n.values()))))
 
     telling = (both >= LEAST_TEXTS) & (ratio >= 1) & (2 * (surprise("clean", n[False]) + surprise("toxic", n[True])) >= LEAST_G)
-    found = totals.filter(telling).select("place", ratio.alias("ratio")).orderBy("place").toPandas()
-    return found["place"].to_numpy(np.int64), found["ratio"].to_numpy(np.float64)
+    found = totals.filter(telling).select("place", ratio.alias("ratio")).orderBy("place").toArrow()
+    return found["place"].to_numpy(), found["ratio"].to_numpy()
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -206,8 +208,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["gram"])
 
     toxic_parts = sample.filter("toxic").select("text")
-    grams_found = toxic_parts.mapInArrow(frequent, "gram long").distinct().toPandas()["gram"].to_numpy(np.int64)
-    names = np.sort(grams_found.view(np.uint64))
+    # Arrow columns keep what the caller's process receives to a few bytes a value.
+    names = toxic_parts.mapInArrow(frequent, "gram long").distinct().toArrow()["gram"].to_numpy()
+    names = np.sort(names.view(np.uint64))
     place, ratio = _counted(sample, GramTable(names), n)
     table = GramTable(names[place])
     shared = documents.sparkSession.sparkContext.broadcast(table)
@@ -217,8 +220,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
             held = [shared.value.places(np.concatenate(list(grams(text)))) for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(held, pa.list_(pa.int64()))], ["toxic", "held"])
 
-    found = sample.mapInArrow(look, "toxic boolean, held array<long>").orderBy("toxic", "held").toPandas()
-    weights, intercept = fit(list(found["held"]), found["toxic"].to_numpy(bool), ratio, share)
+    found = sample.mapInArrow(look, "toxic boolean, held array<long>").orderBy("toxic", "held").toArrow()
+    held = found["held"].combine_chunks()
+    counts = np.diff(held.offsets.to_numpy())
+    weights, intercept = fit(held.flatten().to_numpy(), counts, found["toxic"].to_numpy().astype(bool), ratio, share)
     return ToxicityModel(table, weights, intercept)
 
 
