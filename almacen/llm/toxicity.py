@@ -25,7 +25,7 @@ from almacen.session import stored
 LENGTHS = (4, 6, 8)
 #: Bits of a hash that a first, quick look uses; whatever it lets through is compared in full.
 SLOT_BITS = 20
-COUNT_BITS = 24
+COUNT_BITS = 22
 #: Texts that must have an n-gram, and how unlikely chance must be (G-test), before it tells anything of other texts.
 LEAST_TEXTS = 10
 LEAST_G = 30.0

@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of words and ids that a task remembers; beyond them it forgets the half not used for longest.
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 16 << 20
 #: Bytes of text that are handled at once; a longer text is handled alone.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 #: White space, and the sign that SentencePiece writes for a blank.
 _SPACE = r"[\s\v\x{85}\x{2581}\p{Z}]"
@@ -113,5 +113,6 @@ class WordIds:
         place = self.places(coded.dictionary)
         ids, sizes = self.gather(place[coded.indices.to_numpy()[runs(first, count)]])
         self.forget()
+        pa.default_memory_pool().release_unused()  # workers stay, and later stages need the memory
         ends = np.concatenate([[0], np.cumsum(sizes)])
         return ids, ends[np.concatenate([[0], np.cumsum(count)])]
