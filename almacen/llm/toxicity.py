@@ -124,7 +124,7 @@ def _frequent(texts: Iterable[str | None], least: int) -> np.ndarray:
 
 
 def fit(
-    column: np.ndarray, held: np.ndarray, toxic: np.ndarray, ratio: np.ndarray, toxic_share: float, rounds: int = 400
+    column: np.ndarray, held: np.ndarray, toxic: np.ndarray, ratio: np.ndarray, toxic_share: float, rounds: int = 150
 ) -> tuple[np.ndarray, float]:
     """Weights of the telling n-grams and the intercept.
 
@@ -141,7 +141,7 @@ def fit(
     for _ in range(rounds):
         odds = bias + np.bincount(row, weights=weight[column] * value, minlength=len(held))
         error = balance * (1 / (1 + np.exp(-np.clip(odds, -40, 40))) - toxic)
-        slope = np.bincount(column, weights=error[row] * value, minlength=len(ratio)) + 1e-3 * weight
+        slope = np.bincount(column, weights=error[row] * value, minlength=len(ratio)) + 4e-3 * weight
         squares += slope**2
         bias_squares += error.sum() ** 2
         weight = np.maximum(0, weight - 0.1 * slope / np.sqrt(squares))
