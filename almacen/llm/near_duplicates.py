@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 
 from almacen.llm import text
 from almacen.llm.prefilter import keep_possible
+from almacen.llm.word_ids import batches_of
+from almacen.llm.worker_memory import free_kept
 from almacen.operators.components import connected_components
 from almacen.session import stored
 
@@ -96,10 +98,18 @@ def most_differing_bits(similarity: float, deviations: float = 5.5) -> int:
     return math.ceil(expected + deviations * math.hypot(sampling, folding))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The ids and texts of a few megabytes at a time, so that what is made of them stays small."""
     for batch in batches:
+        for row, column in batches_of(batch.column(1)):
+            yield batch.column(0).slice(row, len(column)), column
+
+
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    free_kept()
+    for ids, column in _parts(batches):
         sizes, digests, bands, sketches = [], [], [], []
-        for shingles in shingle_sets(batch.column(1)):
+        for shingles in shingle_sets(column):
             sizes.append(len(shingles))
             if not len(shingles):
                 digests.append(None), bands.append(None), sketches.append(None)
@@ -113,7 +123,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sketches.append(odd_sketch(samples))
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column(0),
+                ids,
                 pa.array(sizes, pa.int64()),
                 pa.array(digests, pa.binary()),
                 pa.array(bands, pa.list_(pa.int64())),
@@ -124,9 +134,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = pa.array([s.view(np.int64) for s in shingle_sets(batch.column(1))], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["id", "shingles"])
+    free_kept()
+    for ids, column in _parts(batches):
+        sets = pa.array([s.view(np.int64) for s in shingle_sets(column)], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([ids, sets], ["id", "shingles"])
 
 
 def similar(shared: Column, a: Column, b: Column, percent: int) -> Column:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from almacen.llm.word_ids import WordIds, batches_of
+from almacen.llm.worker_memory import kept
 
 SPACE = "▁"
 #: Parts of words and pairs of pieces that a task remembers, and the longest part among them.
@@ -175,11 +176,6 @@ class PieceEncoder:
         return self.whole_words.encode(texts)
 
 
-@lru_cache(2)
-def _encoder(model: bytes) -> PieceEncoder:
-    return PieceEncoder(model)
-
-
 @lru_cache(2)
 def _processor(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
@@ -214,7 +210,7 @@ def encode_pieces(
     model = _read(model_path)
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(model)
+        encoder = kept(PieceEncoder, model)
         for column in texts:
             # One array has to answer each one given, however the texts are cut up in between.
             found, counts, decoded = [np.zeros(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)], [pa.array([], pa.string())]
