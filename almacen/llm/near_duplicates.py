@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from almacen.llm import text
 from almacen.llm.prefilter import keep_possible
 from almacen.llm.word_ids import batches_of
-from almacen.llm.worker_memory import free_kept
+from almacen.llm.worker_memory import free_kept, small_batches
 from almacen.operators.components import connected_components
 from almacen.session import stored
 
@@ -217,12 +217,9 @@ def near_duplicates(documents: DataFrame, percent: int = 75, id_column: str = "d
     never linked.  Other columns are ignored.
     """
     columns = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    signed = stored(
-        columns.mapInArrow(
-            _signatures, "id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
-        ),
-        "signatures",
-    )
+    kinds = "id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
+    with small_batches(documents.sparkSession):
+        signed = stored(columns.mapInArrow(_signatures, kinds), "signatures")
     known = signed.filter("id is not null and digest is not null")
     classes = known.groupBy("digest").agg(F.min("id").alias("first_id"))
     distinct = known.join(classes, "digest").filter("id = first_id").select("id", "bands", "sketch")
@@ -239,7 +236,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75, id_column: str = "d
 
     needed = pairs.select(F.col("hub").alias("id")).union(pairs.select(F.col("member").alias("id"))).distinct()
     possible = keep_possible(columns, needed, "id")
-    sets = stored(possible.join(needed, "id").mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
+    with small_batches(documents.sparkSession):
+        sets = stored(possible.join(needed, "id").mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
     sketches = distinct.select("id", "sketch")
     apart = F.expr("aggregate(zip_with(a.sketch, b.sketch, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
     likely = (

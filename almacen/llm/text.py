@@ -1,7 +1,7 @@
 """Whole texts as byte arrays: word bounds and 64-bit names for many documents at once.
 
 The functions work on one Arrow column inside a task.  Texts are joined into
-blocks of about a megabyte, so numpy handles many short documents in one
+blocks of about a quarter megabyte, so numpy handles many short documents in one
 call and the memory for a block does not depend on the batch; a longer text
 is a block of its own.
 """
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _powers = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)

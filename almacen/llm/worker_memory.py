@@ -7,10 +7,16 @@ hold its memory while later stages run.  Tasks that need the memory free it.
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+#: Rows of whole texts that Spark sends to a worker at once.
+BATCH_ROWS = 500
+_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 Built = TypeVar("Built")
 _kept: dict[tuple, object] = {}
@@ -30,3 +36,14 @@ def free_kept() -> None:
         _kept.clear()
         gc.collect()  # a tokenizer and its memory of words refer to each other
     pa.default_memory_pool().release_unused()
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside hold few texts at once, both in the executor and in its workers."""
+    before = spark.conf.get(_ROWS_SETTING)
+    spark.conf.set(_ROWS_SETTING, str(min(BATCH_ROWS, int(before)) if int(before) > 0 else BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(_ROWS_SETTING, before)
