@@ -319,6 +319,11 @@ def delivery_time_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     return operations.delivery_time_percentiles(_raw(spark, raw_dir, "shipment"))
 
 
+def delivery_waiting_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of parcels still undelivered after each day, per standardised carrier."""
+    return operations.delivery_waiting_curve(_raw(spark, raw_dir, "shipment"))
+
+
 def late_delivery_by_province(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Share of deliveries over seven days per destination province and month."""
     return operations.late_delivery_by_province(

@@ -6,7 +6,7 @@ on normalised keys (see :mod:`almacen.functions.text`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almacen.functions.numbers import strip_outer_space
@@ -51,6 +51,33 @@ def delivery_time_percentiles(raw: RawCatalog) -> DataFrame:
     return pct.select("carrier_key", "deliveries", "p50_hours", "p90_hours", "p99_hours")
 
 
+def delivery_waiting_curve(raw: RawCatalog) -> DataFrame:
+    """Share of parcels still undelivered after each day, per standardised carrier (Kaplan-Meier).
+
+    Parcels on the way count as waiting up to the latest time in the table,
+    so recent, slow parcels do not make a carrier look faster than it is.
+    Only days on which a parcel was delivered have a row.
+    """
+    ship = raw["shipment"].distinct()
+    as_of = raw["shipment"].agg(F.greatest(F.max("shipped_at"), F.max("delivered_at"))).scalar()
+    on_the_way = F.col("delivered_at").isNull() & (F.col("status") == "SHIPPED")
+    counted = ship.where(on_the_way | (F.col("delivered_at") >= F.col("shipped_at"))).where("shipped_at is not null")
+    waited = counted.withColumn("until", F.coalesce("delivered_at", as_of))
+    per_day = waited.groupBy(
+        carrier_key(F.col("carrier")).alias("carrier_key"),
+        F.floor(_elapsed_micros("until", "shipped_at") / F.lit(_MICROS_PER_DAY)).cast("int").alias("days"),
+    ).agg(F.count(F.lit(1)).alias("parcels"), F.count("delivered_at").alias("delivered"))
+    # A carrier has one row per number of days here, however many parcels it moves.
+    by_days = Window.partitionBy("carrier_key").orderBy("days")
+    later = by_days.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = by_days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = per_day.withColumn("at_risk", F.sum("parcels").over(later))
+    still = F.product(1 - F.col("delivered") / F.col("at_risk")).over(so_far)
+    return at_risk.withColumn("waiting_share", still).where("delivered > 0").select(
+        "carrier_key", "days", "at_risk", "delivered", "waiting_share"
+    )
+
+
 def late_delivery_by_province(raw: RawCatalog) -> DataFrame:
     """Share of deliveries taking more than seven days, per destination province and shipping month."""
     ship = raw["shipment"].distinct().where(
@@ -239,6 +266,19 @@ SELECT carrier_key, MAX(n) AS deliveries,
        MIN(h) FILTER (WHERE rn >= (n * 99 + 99) // 100) AS p99_hours
 FROM r GROUP BY carrier_key"""
 
+DELIVERY_WAITING_CURVE_SQL = f"""
+WITH d AS (SELECT {_CARRIER_KEY_SQL} AS carrier_key, delivered_at IS NOT NULL AS arrived,
+                  (epoch_us(COALESCE(delivered_at, (SELECT GREATEST(MAX(shipped_at), MAX(delivered_at)) FROM shipment)))
+                   - epoch_us(shipped_at)) // 86400000000 AS days
+           FROM (SELECT DISTINCT * FROM shipment)
+           WHERE shipped_at IS NOT NULL AND (delivered_at >= shipped_at OR (delivered_at IS NULL AND status = 'SHIPPED'))),
+e AS (SELECT carrier_key, days, COUNT(*) AS delivered FROM d WHERE arrived GROUP BY carrier_key, days),
+r AS (SELECT e.*, (SELECT COUNT(*) FROM d WHERE d.carrier_key IS NOT DISTINCT FROM e.carrier_key AND d.days >= e.days) AS at_risk
+      FROM e)
+SELECT carrier_key, CAST(days AS INTEGER) AS days, at_risk, delivered,
+       PRODUCT(1 - delivered / at_risk) OVER (PARTITION BY carrier_key ORDER BY days) AS waiting_share
+FROM r"""
+
 LATE_DELIVERY_BY_PROVINCE_SQL = """
 WITH s AS (SELECT * FROM (SELECT DISTINCT * FROM shipment)
            WHERE shipped_at IS NOT NULL AND delivered_at IS NOT NULL AND delivered_at >= shipped_at),

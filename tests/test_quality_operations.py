@@ -11,6 +11,7 @@ from conftest import assert_same, sql_rows, rows_of
 CASES = [
     (jobs.carrier_name_standardization, operations.CARRIER_NAME_STANDARDIZATION_SQL),
     (jobs.delivery_time_percentiles, operations.DELIVERY_TIME_PERCENTILES_SQL),
+    (jobs.delivery_waiting_curve, operations.DELIVERY_WAITING_CURVE_SQL),
     (jobs.late_delivery_by_province, operations.LATE_DELIVERY_BY_PROVINCE_SQL),
     (jobs.refund_rate_by_method, operations.REFUND_RATE_BY_METHOD_SQL),
     (jobs.nps_vs_delivery, operations.NPS_VS_DELIVERY_SQL),
@@ -45,3 +46,14 @@ def test_email_problems_match_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     raw = RawCatalog.from_folder(spark, folder)
     assert_same(customers.email_problems(raw["shopper"]), folder, customers.EMAIL_PROBLEMS_SQL)
+
+
+def test_parcels_on_the_way_count_as_waiting(spark):
+    parcels = spark.sql("""
+        SELECT id AS shipment_id, 'Correo' AS carrier, status, timestamp'2024-01-01' + make_dt_interval(start) AS shipped_at,
+               timestamp'2024-01-01' + make_dt_interval(end) AS delivered_at
+        FROM VALUES (1, 'DELIVERED', 0, 1), (2, 'DELIVERED', 0, 3), (3, 'SHIPPED', 1, null), (4, 'DELIVERED', 0, 3),
+                    (5, 'LOST', 0, null), (6, 'DELIVERED', 2, 1) AS t(id, status, start, end)""")
+    found = operations.delivery_waiting_curve({"shipment": parcels}).orderBy("days").collect()
+    # Parcel 3 has waited two days at the latest time, so it leaves before day 3; 5 and 6 do not count.
+    assert [tuple(r) for r in found] == [("correo", 1, 4, 1, 0.75), ("correo", 3, 2, 2, 0.0)]
