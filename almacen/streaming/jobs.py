@@ -4,8 +4,9 @@ Every job keeps its progress in a checkpoint folder, so a stop at any point
 followed by a restart neither loses nor repeats rows: file sinks commit each
 micro-batch atomically through their log, and the ``foreachBatch`` tables
 write one version per micro-batch id (see :mod:`almacen.streaming.state`).
-Nothing is dropped for lateness: no watermark discards rows, so operator
-state is kept for all keys (use a RocksDB state store for large state).
+Nothing is dropped for lateness: no watermark discards rows.  What arrived
+earlier is kept in tables and compared by joins that spill to disk, not in
+operator state, which would have to hold every row in the executors' memory.
 
 Each function runs the stream until the input available now is consumed
 (``availableNow``) and returns the maintained result as a DataFrame.
@@ -22,7 +23,7 @@ from almacen.plans.facts import FACT_SALES_ORDER_ITEM_SQL, ORDER_COLUMNS, with_o
 from almacen.plans.orders import LINE_COLUMNS, VALID_LINES_SQL, VALID_STATUSES, clean_lines, sql_timestamp
 from almacen.sources import fs
 from almacen.streaming.sources import job_locations, stream_raw_table
-from almacen.streaming.state import VersionedTable
+from almacen.streaming.state import AppendedTable, VersionedTable
 from almacen.streaming.surrogate_keys import KeyTable
 
 
@@ -36,6 +37,14 @@ def _to_files(df: DataFrame, path: str, checkpoint: str) -> None:
     _run(df.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint)
 
 
+def _distinct_rows(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Append each distinct row of the stream once to the table at ``path``, and read that table."""
+    table = AppendedTable(path)
+    _run(stream.writeStream.foreachBatch(table.append_new), checkpoint)
+    rows = table.rows(spark)
+    return rows if rows is not None else spark.createDataFrame([], stream.schema)
+
+
 def _order_time(orders: DataFrame) -> F.Column:
     types = {f.name: f.dataType for f in orders.schema.fields}
     return timestamp_of(F.col("order_date"), types.get("order_date"))
@@ -46,29 +55,42 @@ def stream_valid_sales_by_day(
 ) -> DataFrame:
     """Valid sales and orders per order day and currency from order and line streams.
 
-    Both streams drop exact repeats, then meet in a stream-stream inner join
-    on ``order_id`` that buffers either side, so lines arriving before their
-    header still match.  Every valid line is appended once to a table; the
-    figures are its sums per day and currency.
+    Distinct headers and distinct lines are appended to a table each.  New
+    lines meet all headers so far and new headers the earlier lines, so lines
+    arriving before their header still match.  Every valid line is appended
+    once to a third table; the figures are its sums per day and currency.
     """
     checkpoint, output = job_locations(spark, "stream_valid_sales_by_day", raw_dir, out_dir)
-    orders = stream_raw_table(spark, raw_dir, "sales_order", max_files_per_trigger)
-    headers = (
-        orders.dropDuplicates()
-        .where(status_in_set(F.col("status"), VALID_STATUSES) & F.col("order_id").isNotNull())
-        .withColumn("order_at", _order_time(orders))
-        .where(F.col("order_at").isNotNull())
-        .select("order_id", F.to_date("order_at").alias("date"), "currency_code")
+    headers, lines, valid = (AppendedTable(fs.join(output, name)) for name in ("headers", "lines", "valid_sales"))
+    orders = stream_raw_table(spark, raw_dir, "sales_order", max_files_per_trigger).where(
+        status_in_set(F.col("status"), VALID_STATUSES) & F.col("order_id").isNotNull()
     )
-    items = stream_raw_table(spark, raw_dir, "sales_order_item", max_files_per_trigger).select(*LINE_COLUMNS)
-    lines = clean_lines(
-        items.where(
-            F.col("order_item_id").isNotNull() & F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
-        ).dropDuplicates()
+    items = stream_raw_table(spark, raw_dir, "sales_order_item", max_files_per_trigger).where(
+        F.col("order_item_id").isNotNull() & F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
     )
-    valid = lines.join(headers, "order_id", "inner")
-    _to_files(valid, fs.join(output, "valid_lines"), fs.join(checkpoint, "valid_lines"))
-    table = spark.read.parquet(fs.join(output, "valid_lines"))
+    arriving = orders.select(F.struct(*orders.columns).alias("header")).unionByName(
+        items.select(F.struct(*LINE_COLUMNS).alias("line")), allowMissingColumns=True
+    )
+
+    def match(some_lines: DataFrame, some_headers: DataFrame) -> DataFrame:
+        dated = some_headers.withColumn("order_at", _order_time(some_headers)).where(F.col("order_at").isNotNull())
+        days = dated.select("order_id", F.to_date("order_at").alias("date"), "currency_code")
+        return clean_lines(some_lines).join(days, "order_id", "inner")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        headers.append_new(batch.where(F.col("header").isNotNull()).select("header.*"), batch_id)
+        lines.append_new(batch.where(F.col("line").isNotNull()).select("line.*"), batch_id)
+        matched = match(lines.added(session, batch_id), headers.rows(session, before=batch_id + 1))
+        earlier = lines.rows(session, before=batch_id)
+        if earlier is not None:
+            matched = matched.unionByName(match(earlier, headers.added(session, batch_id)))
+        valid.write(matched, batch_id)
+
+    _run(arriving.writeStream.foreachBatch(append), fs.join(checkpoint, "valid_sales"))
+    table = valid.rows(spark)
+    if table is None:
+        return spark.createDataFrame([], "date date, currency_code string, valid_sales decimal(38,2), valid_orders bigint")
     per_order = table.groupBy("order_id", "date", "currency_code").agg(F.sum("line_total").alias("s"))
     return per_order.groupBy("date", "currency_code").agg(
         F.sum("s").cast("decimal(38,2)").alias("valid_sales"), F.count(F.lit(1)).alias("valid_orders")
@@ -80,9 +102,8 @@ def stream_order_status_hourly(
 ) -> DataFrame:
     """Distinct orders per clock hour of order time and raw status, late rows included.
 
-    Each (hour window, status, order) is kept once by streaming
-    de-duplication and appended to a table; the counts are its rows per
-    window and status.
+    Each (hour window, status, order) is appended once to a table; the counts
+    are its rows per window and status.
     """
     checkpoint, output = job_locations(spark, "stream_order_status_hourly", raw_dir, out_dir)
     orders = stream_raw_table(spark, raw_dir, "sales_order", max_files_per_trigger)
@@ -90,10 +111,8 @@ def stream_order_status_hourly(
         orders.withColumn("order_at", _order_time(orders))
         .where(F.col("order_at").isNotNull() & F.col("order_id").isNotNull())
         .select(F.window("order_at", "1 hour").start.alias("window_start"), "status", "order_id")
-        .dropDuplicates()
     )
-    _to_files(events, fs.join(output, "order_hours"), fs.join(checkpoint, "order_hours"))
-    table = spark.read.parquet(fs.join(output, "order_hours"))
+    table = _distinct_rows(spark, events, fs.join(output, "distinct_order_hours"), fs.join(checkpoint, "distinct_order_hours"))
     return table.groupBy("window_start", "status").agg(F.count(F.lit(1)).alias("orders"))
 
 
@@ -102,9 +121,8 @@ def stream_payment_dedup(
 ) -> DataFrame:
     """Append each distinct payment row once to a table, however often it is re-sent."""
     checkpoint, output = job_locations(spark, "stream_payment_dedup", raw_dir, out_dir)
-    payments = stream_raw_table(spark, raw_dir, "payment", max_files_per_trigger).dropDuplicates()
-    _to_files(payments, fs.join(output, "payments"), fs.join(checkpoint, "payments"))
-    return spark.read.parquet(fs.join(output, "payments"))
+    payments = stream_raw_table(spark, raw_dir, "payment", max_files_per_trigger)
+    return _distinct_rows(spark, payments, fs.join(output, "distinct_payments"), fs.join(checkpoint, "distinct_payments"))
 
 
 _LATEST_FIELDS = ("shipment_id", "carrier", "status", "shipped_at", "delivered_at")

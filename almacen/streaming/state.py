@@ -1,4 +1,7 @@
-"""A keyed table maintained from ``foreachBatch``: one full version per micro-batch.
+"""Tables maintained from ``foreachBatch``, with one folder per micro-batch.
+
+In a :class:`VersionedTable` each folder is a full version of the table; in an
+:class:`AppendedTable` it holds the rows that the micro-batch added.
 
 Version ``N`` is written from version ``< N`` plus micro-batch ``N``.  Every
 attempt writes a folder of its own (``v=<N>.<attempt>``), so replaying a
@@ -39,3 +42,26 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.parquet(fs.join(self.root, f"{_PREFIX}{version:012d}.{uuid.uuid4().hex}"))
+
+
+class AppendedTable(VersionedTable):
+    """A table that only grows: its rows are those of all micro-batches."""
+
+    def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The rows of all complete micro-batches (older than ``before`` when given), or None."""
+        attempts = dict(self._versions(spark))
+        paths = [fs.join(self.root, name) for v, name in attempts.items() if before is None or v < before]
+        return spark.read.parquet(*paths) if paths else None
+
+    def added(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one complete micro-batch added."""
+        return spark.read.parquet(fs.join(self.root, dict(self._versions(spark))[batch_id]))
+
+    def append_new(self, batch: DataFrame, batch_id: int) -> None:
+        """Append each distinct row of the micro-batch that no earlier one brought.
+
+        Earlier rows are read from the table itself, so memory does not grow with them.
+        """
+        earlier = self.rows(batch.sparkSession, before=batch_id)
+        distinct = batch.distinct()
+        self.write(distinct if earlier is None else distinct.subtract(earlier), batch_id)

@@ -52,6 +52,16 @@ def test_stream_with_restart_equals_batch(spark, split_input, odd_dir, job, sql)
     assert_same(result, odd_dir, sql)
 
 
+@pytest.mark.parametrize("job", [c[0] for c in CASES], ids=[c[0].__name__ for c in CASES])
+def test_streams_keep_no_rows_in_operator_state(spark, small_dir, monkeypatch, job):
+    # Operator state lives in the executors' memory, so it would limit how many rows a stream can take.
+    ran = []
+    run = streams._run
+    monkeypatch.setattr(streams, "_run", lambda *args: ran.append(run(*args)) or ran[-1])
+    assert job(spark, small_dir, tempfile.mkdtemp(prefix="almacen-out-")).count() > 0
+    assert ran and not [state for query in ran for progress in query.recentProgress for state in progress["stateOperators"]]
+
+
 def test_incremental_load_stops_on_malformed_date_without_committing(spark, small_dir):
     raw = RawCatalog.from_folder(spark, small_dir, ("sales_order", "sales_order_item"))
     folder = tempfile.mkdtemp(prefix="almacen-in-")
