@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from almacen import jobs
 from almacen.plans import warehouse, wide
 from almacen.sources.catalog import RawCatalog
 from almacen.sources.writers import write_table
@@ -107,3 +108,10 @@ def test_missing_line_column_fails(spark, small_dir):
     from almacen.plans import facts
     with pytest.raises(ValueError, match="line_total"):
         facts.fact_sales_order_item(broken)
+
+
+def test_lines_join_products_before_they_carry_order_columns(spark, small_dir):
+    # A later join on the product would shuffle every line with all its order, customer and address columns.
+    plan = jobs.wide_sales_table(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    last_join = next(line for line in plan.splitlines() if "Join LeftOuter" in line)
+    assert "order_id" in last_join
