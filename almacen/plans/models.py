@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from almacen.functions.timestamps import day_of_week, timestamp_of
 from almacen.operators.asof import running_in_group
 from almacen.plans.orders import valid_lines
+from almacen.session import stored
 from almacen.sources.catalog import RawCatalog
 
 
@@ -28,9 +29,10 @@ def _customer_features(raw: RawCatalog) -> DataFrame:
         F.col("order_at").isNotNull() & F.col("customer_id").isNotNull()
     )
     online = raw["sales_channel"].where(F.col("code") == "ONLINE").select("channel_id").distinct()
-    per_order = lines.groupBy("order_id", "customer_id", "channel_id").agg(
+    # Read twice: for the latest day and for the features.
+    per_order = stored(lines.groupBy("order_id", "customer_id", "channel_id").agg(
         F.sum("line_total").alias("s"), F.max("order_day").alias("day")
-    ).join(online.withColumn("online", F.lit(1)), "channel_id", "left")
+    ).join(online.withColumn("online", F.lit(1)), "channel_id", "left"), "order-sales")
     latest = per_order.agg(F.max("day").alias("last")).first()["last"]
     as_of = F.date_add(F.lit(latest), 1) if latest is not None else F.current_date()
     return per_order.groupBy("customer_id").agg(
@@ -45,9 +47,13 @@ def customer_segments_kmeans(raw: RawCatalog, k: int = 5, seed: int = 7) -> Data
     """Customers clustered by recency, frequency, spend (log) and share of online orders.
 
     Features are standardised so that no single scale dominates the
-    distance; clusters come from MLlib's k-means (k-means|| start).
+    distance; clusters come from MLlib's k-means (k-means|| start).  The
+    features are computed once and stored, since scaling, clustering and the
+    final labelling each read them.
     """
-    features = _customer_features(raw).withColumn("log_spend", F.log1p(F.greatest(F.col("spend"), F.lit(0.0))))
+    features = stored(
+        _customer_features(raw).withColumn("log_spend", F.log1p(F.greatest(F.col("spend"), F.lit(0.0)))), "customer-features"
+    )
     model = Pipeline(stages=[
         VectorAssembler(inputCols=["recency_days", "frequency", "log_spend", "online_share"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

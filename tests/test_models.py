@@ -25,6 +25,12 @@ def test_kmeans_segments_cover_every_customer_and_beat_one_cluster(raw):
     assert pooled < overall
 
 
+def test_segments_read_stored_features(raw):
+    # Scaling, clustering and labelling each read the features; none may join and sum all order lines again.
+    plan = models.customer_segments_kmeans(raw, k=4)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+
+
 def test_forecast_beats_flat_mean_on_held_out_weeks(raw):
     series = models.daily_channel_series(raw).cache()
     last = series.agg(F.max("date")).first()[0]
