@@ -204,3 +204,18 @@ def test_backfill_column_from_an_aliased_source(spark):
     assert got == {1: "2024-01-01", 2: "2024-02-02", 3: None}
     full = spark.createDataFrame([(1, "2020-01-01")], "order_id bigint, order_date string")
     assert backfill_column(full, source, "order_id", "order_date", ["orderdate"]) is full
+
+
+def test_gathered_lookups_equal_one_join_per_role(spark):
+    from almacen.operators.joins import join_gathered, join_role_playing
+
+    # Made-up rows for this test: copies and conflicting versions of an order, repeated and missing addresses, null keys.
+    orders = spark.createDataFrame(
+        [(1, 7, 7), (1, 7, 7), (1, 8, 7), (2, 9, None), (3, None, 8), (4, 99, 8), (None, 7, 8)], "id long, a long, b long"
+    )
+    places = spark.createDataFrame([(7, "x"), (8, "y"), (8, "y"), (8, None), (9, "z"), (None, "n")], "place long, city string")
+    roles = {r: {"place": r, "city": f"{r}_city"} for r in ("a", "b")}
+    found = join_gathered(orders, "id", [(places, roles), (None, roles)])
+    plain = join_role_playing(orders.filter("id is not null"), places, roles).select("id", "a", "b", "a_city", "b_city")
+    assert sorted(map(str, found.filter("id is not null").collect())) == sorted(map(str, plain.collect()))
+    assert [tuple(r) for r in found.filter("id is null").collect()] == [(None, 7, 8, None, None)]

@@ -115,3 +115,12 @@ def test_lines_join_products_before_they_carry_order_columns(spark, small_dir):
     plan = jobs.wide_sales_table(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     last_join = next(line for line in plan.splitlines() if "Join LeftOuter" in line)
     assert "order_id" in last_join
+
+
+def test_orders_are_not_moved_to_each_large_lookup(spark, small_dir):
+    # Else orders would be shuffled with all their columns once per lookup, wider each time.
+    plan = jobs.wide_sales_table(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    for key in ("customer_id", "billing_address_id", "shipping_address_id", "store_id"):
+        own = [line for line in joins if f"({key}#" in line]
+        assert own and all("order_id#" in line for line in own), key
