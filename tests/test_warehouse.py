@@ -124,3 +124,8 @@ def test_orders_are_not_moved_to_each_large_lookup(spark, small_dir):
     for key in ("customer_id", "billing_address_id", "shipping_address_id", "store_id"):
         own = [line for line in joins if f"({key}#" in line]
         assert own and all("order_id#" in line for line in own), key
+
+
+def test_tables_are_written_compactly(spark, out_dir):
+    write_table(spark.range(10), os.path.join(out_dir, "t"))
+    assert all(name.endswith(".zstd.parquet") for name in os.listdir(os.path.join(out_dir, "t")) if name.startswith("part-"))
