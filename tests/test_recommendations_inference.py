@@ -7,9 +7,12 @@ import re
 import tempfile
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from almacen import jobs
+from almacen.plans import recommendations
 from almacen.plans.recommendations import recommend
 from almacen.sources.inference import csv_tables, infer_raw_schema, read_undeclared
 
@@ -48,6 +51,32 @@ def test_recommendations_on_odd_tables(spark, odd_dir):
     assert recommend(spark.createDataFrame([], "customer_id long, product_id long, orders long")).isEmpty()
 
 
+def test_best_products_equal_a_full_ranking(monkeypatch):
+    # Made-up factors in quarters, so sums are exact and many scores tie; one customer has bought nearly everything.
+    monkeypatch.setattr(recommendations, "SCORED_AT_ONCE", 7)
+    monkeypatch.setattr(recommendations, "PARTLY_RANKED", 8)
+    rng = np.random.default_rng(5)
+    customers, products = (rng.integers(-8, 9, (n, 4)).astype(np.float32) / 4 for n in (40, 90))
+    bought = [sorted(rng.choice(90, 88 if c == 3 else 12, replace=False).tolist()) for c in range(40)]
+    people = pa.table({
+        "customer": pa.array(range(40), pa.int32()), "product": pa.nulls(40, pa.int32()),
+        "factors": pa.array(customers.tolist(), pa.list_(pa.float32())), "bought": pa.array(bought, pa.list_(pa.int32())),
+    })
+    order = np.argsort(-np.linalg.norm(products, axis=1))
+    goods = pa.table({
+        "customer": pa.nulls(90, pa.int32()), "product": pa.array(order, pa.int32()),
+        "factors": pa.array(products[order].tolist(), pa.list_(pa.float32())), "bought": pa.nulls(90, pa.list_(pa.int32())),
+    })
+    batches = pa.concat_tables([people, goods]).combine_chunks().to_batches(max_chunksize=25)
+    found = [tuple(row.values()) for batch in recommendations._rank_products(5)(iter(batches)) for row in batch.to_pylist()]
+    want = []
+    for c in range(40):
+        scores = customers[c] @ products.T
+        best = sorted((p for p in range(90) if p not in bought[c]), key=lambda p: (-scores[p], p))[:5]
+        want += [(c, p, i + 1, scores[p]) for i, p in enumerate(best)]
+    assert found == want
+
+
 VALUES = [
     None, "", "NA", "null", "0", "-0", "-12", "12", "+1", "007", "9223372036854775807", "9223372036854775808", "1.50", "1.", ".5", "00.5",
     "-3.25", " 4", "4 ", "1e3", "NaN", "2024-02-29", "2023-02-29", "2024-02-29 23:59:59", "2024-02-29T00:00:00.123", "2024-02-29 24:00:00",
