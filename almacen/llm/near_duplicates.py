@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from almacen.llm import text
 from almacen.llm.prefilter import keep_possible
 from almacen.llm.word_ids import batches_of
-from almacen.llm.worker_memory import free_kept, small_batches
+from almacen.llm.worker_memory import frugal, small_batches
 from almacen.operators.components import connected_components
 from almacen.session import stored
 
@@ -105,8 +105,8 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Arr
             yield batch.column(0).slice(row, len(column)), column
 
 
+@frugal
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    free_kept()
     for ids, column in _parts(batches):
         sizes, digests, bands, sketches = [], [], [], []
         for shingles in shingle_sets(column):
@@ -133,8 +133,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+@frugal
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    free_kept()
     for ids, column in _parts(batches):
         sets = pa.array([s.view(np.int64) for s in shingle_sets(column)], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([ids, sets], ["id", "shingles"])

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from almacen.llm import text
 from almacen.llm.prefilter import keep_possible
+from almacen.llm.worker_memory import frugal
 from almacen.session import stored
 
 LENGTH = 100
@@ -106,6 +107,7 @@ def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray
 
 
 def _anchors(length: int):
+    @frugal
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
@@ -145,6 +147,7 @@ def _starts(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _opened(length: int):
+    @frugal
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs, hashes = batch.column(3), batch.column(1).to_numpy()

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almacen.llm.text import mix
-from almacen.llm.worker_memory import free_kept
+from almacen.llm.worker_memory import frugal
 from almacen.session import stored
 
 LENGTHS = (4, 6, 8)
@@ -236,8 +236,8 @@ def toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "tex
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
+    @frugal
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        free_kept()
         for column in texts:
             yield pa.array([shared.value.score(text) for text in column.to_pylist()], pa.float64())
 

@@ -271,3 +271,22 @@ def test_empty_tables(spark):
     none = texts(spark, []).limit(0)
     assert near_duplicates(none).isEmpty() and repeated_text.remove_repeated_text(none).isEmpty()
     assert with_next_text(none).isEmpty() and place_on_shards(none, ["a"]).isEmpty()
+
+
+def test_workers_return_memory_after_a_task():
+    from almacen.llm.worker_memory import frugal
+
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    pinned = []
+
+    def task(batches):
+        small = [b"%1000d" % i for i in range(200_000)]
+        pinned.extend(small[::20_000] + small[-1:])  # what lies above free memory keeps it from shrinking by itself
+        yield resident()
+
+    run = frugal(task)(iter([]))
+    most = next(run)
+    assert not list(run) and resident() < most - 100_000_000
