@@ -26,7 +26,7 @@ from almacen.sources.catalog import RawCatalog
 PER_CUSTOMER = 10
 CUSTOMERS_PER_TASK = 1 << 17
 #: Customers whose scores for a batch of products are in memory at once.
-SCORED_AT_ONCE = 1 << 10
+SCORED_AT_ONCE = 1 << 8
 PARTLY_RANKED = 1 << 10
 NO_PRODUCT = np.iinfo(np.int32).max
 
@@ -69,8 +69,10 @@ class _Best:
                 # The best of a part of the products already rule most others out.
                 part = scores[:, : max(2 * self.limit, PARTLY_RANKED)]
                 least = np.maximum(least, np.partition(part, -self.limit, axis=1)[:, -self.limit])
-            row, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-            self._merge(some, row, products[column], scores[row, column])
+            found = np.flatnonzero(scores >= least[:, None])
+            found = found[scores.ravel()[found] > -np.inf]
+            row, column = np.divmod(found, len(products))
+            self._merge(some, row, products[column], scores.ravel()[found])
 
     def _merge(self, some: np.ndarray, row: np.ndarray, product: np.ndarray, score: np.ndarray) -> None:
         changed = np.unique(row)
