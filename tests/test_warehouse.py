@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from almacen import jobs
 from almacen.plans import warehouse, wide
 from almacen.sources.catalog import RawCatalog
-from almacen.sources.writers import write_table
+from almacen.sources.writers import OPEN_FOLDERS, write_table
 
 from conftest import assert_same, rows_of
 
@@ -68,6 +68,22 @@ def test_export_reads_back_to_the_same_rows(spark, odd_dir, out_dir):
     assert rows_of(exported.select(*table.columns)) == rows_of(as_text)
 
 
+def test_export_writes_its_rows_once(spark, small_dir, out_dir):
+    # A second copy in another format would double what a large export puts on disk.
+    warehouse.export_wide_table_by_month(spark, small_dir, out_dir)
+    written = [name for _, _, names in os.walk(out_dir) for name in names if name.startswith("part-")]
+    assert written and all(name.endswith(".csv") for name in written)
+
+
+def test_partitioned_tables_hold_all_rows_beyond_the_open_folders(spark, out_dir):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, n = spark.conf.get(setting), 2 * OPEN_FOLDERS
+    rows = spark.range(3 * n, numPartitions=1).withColumn("part", F.col("id") % n)
+    write_table(rows, os.path.join(out_dir, "t"), partition_by=["part"])
+    assert rows_of(spark.read.parquet(os.path.join(out_dir, "t"))) == rows_of(rows)
+    assert spark.conf.get(setting) == before
+
+
 def test_quarantine_tables(spark, odd_dir, out_dir):
     from almacen.plans import customers, quality
     assert_same(warehouse.quarantine_order_lines(spark, odd_dir, out_dir), odd_dir, quality.LINE_DEFECTS_SQL)
